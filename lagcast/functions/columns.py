@@ -111,3 +111,9 @@ def normalised_email(email: Column | str) -> Column:
 
 # An address with exactly one @, text on both sides and no white space.
 EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+$"
+
+
+def utc_day(ts: Column | str) -> Column:
+    """Calendar day (UTC) of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.to_date(F.to_utc_timestamp(c, F.current_timezone()))

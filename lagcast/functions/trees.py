@@ -41,21 +41,19 @@ class TreeEnsemble:
         depth = 0
         for tree_id in sorted(self.trees):
             nodes = self.trees[tree_id]
-            if 0 not in nodes:
-                raise ValueError(f"model {self.model_id}: tree {tree_id} has no root node 0")
-            roots.append(pos[(tree_id, 0)])
+            # A broken tree (no root, a missing child) walks to null, so the
+            # prediction is null rather than silently wrong.
+            roots.append(pos.get((tree_id, 0), MISSING))
             for node_id in sorted(nodes):
                 f, t, l, r, v = nodes[node_id]
                 inner = f is not None and f >= 0
-                if inner and ((tree_id, l) not in pos or (tree_id, r) not in pos):
-                    raise ValueError(f"model {self.model_id}: node {node_id} of tree {tree_id} "
-                                     "has a missing child")
                 feat.append(int(f) if inner else -1)
-                thr.append(float(t) if inner else 0.0)
-                left.append(pos[(tree_id, l)] if inner else -1)
-                right.append(pos[(tree_id, r)] if inner else -1)
+                thr.append(None if not inner or t is None else float(t))
+                left.append(pos.get((tree_id, l), MISSING) if inner else -1)
+                right.append(pos.get((tree_id, r), MISSING) if inner else -1)
                 value.append(None if inner or v is None else float(v))
-            depth = max(depth, _depth(nodes, 0, 0))
+            if 0 in nodes:
+                depth = max(depth, _depth(nodes, 0, 0))
         return {"t_feature": feat, "t_threshold": thr, "t_left": left, "t_right": right,
                 "t_value": value, "t_roots": roots, "t_depth": depth,
                 "t_base": float(self.base_score), "t_left_on_equal": bool(self.left_on_equal)}
@@ -86,9 +84,13 @@ class TreeEnsemble:
             self._node(nodes, right_id, slot, depth + 1))
 
 
+# Position of a node that does not exist; reading it gives null.
+MISSING = -2
+
+
 def _depth(nodes: dict[int, tuple], node_id: int, level: int) -> int:
-    if level > len(nodes):
-        raise ValueError("tree has a cycle")
+    if level > len(nodes) or node_id not in nodes:
+        return level
     f, _, l, r, _ = nodes[node_id]
     if f is None or f < 0:
         return level

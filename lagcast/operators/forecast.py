@@ -259,3 +259,55 @@ def forecast_segmented(daily: DataFrame, segment_daily: DataFrame, current: Data
     """Five-segment network forecast of every ready run, summed per step."""
     keys = keys or list(runs.columns)
     return sum_segments(forecast_segments(daily, segment_daily, current, runs, networks, keys), keys)
+
+
+def forecast_with(state: DataFrame, model, keys: list[str]) -> DataFrame:
+    """The recursion of :func:`recursive_forecast` with a caller-supplied Python model.
+
+    ``model`` maps a 2-D NumPy array of feature rows (61 columns, slots as in
+    the built-in models) to one prediction per row.  It runs on Arrow batches
+    of state rows, all series of a batch scored together at each step, so it
+    is called ``horizon`` times per batch rather than once per series and day.
+    """
+    import numpy as np
+    import pandas as pd
+
+    key_fields = [state.schema[k] for k in keys]
+    out_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
+    out_schema += ", forecast array<double>"
+    lags = np.arange(1, N_LAGS + 1)
+
+    def run(batches):
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            hist_len = pdf["revenues"].map(len).to_numpy()
+            horizon = pdf["plan"].map(len).to_numpy()
+            offset = pdf["lag_offset"].to_numpy().astype(int)
+            width = int((hist_len + horizon).max())
+            y = np.full((n, width), np.nan)
+            c = np.full((n, width), np.nan)
+            for r, (revs, flgs) in enumerate(zip(pdf["revenues"], pdf["flags"])):
+                y[r, :len(revs)] = np.asarray(revs, dtype=float)
+                c[r, :len(flgs)] = np.asarray(flgs, dtype=float)
+            plan = np.full((n, int(horizon.max())), np.nan)
+            for r, p in enumerate(pdf["plan"]):
+                plan[r, :len(p)] = np.asarray(p, dtype=float)
+            for k in range(int(horizon.max())):
+                rows = np.nonzero(horizon > k)[0]
+                t = hist_len[rows] + k
+                idx = t[:, None] - lags[None, :] - offset[rows][:, None]
+                x = np.empty((len(rows), 2 * N_LAGS + 1))
+                x[:, 0] = plan[rows, k]
+                x[:, 1::2] = y[rows[:, None], idx]
+                x[:, 2::2] = c[rows[:, None], idx]
+                y[rows, t] = np.asarray(model(x), dtype=float).reshape(-1)
+                c[rows, t] = plan[rows, k]
+            out = pdf[keys].copy()
+            out["forecast"] = [y[r, hist_len[r]:hist_len[r] + horizon[r]].tolist() for r in range(n)]
+            yield pd.DataFrame(out)
+
+    spread = state.select(*keys, "revenues", "flags", "plan", "lag_offset").repartition(
+        fold_partitions(state.sparkSession))
+    return spread.mapInPandas(run, out_schema)
