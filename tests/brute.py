@@ -88,3 +88,63 @@ def status(hist: pd.DataFrame, plan: pd.DataFrame, horizon: int, lag_offset: int
     if len(w) < 30 + lag_offset or w["flag"].isna().any():
         return "incomplete_window"
     return "ok"
+
+
+SEGMENT_OF = {-1: "empty", 1: "1_2", 2: "1_2", 3: "3", 6: "6", 4: "others", 5: "others",
+              7: "others", 8: "others", 9: "others"}
+
+
+def segment_daily(raw: pd.DataFrame) -> pd.DataFrame:
+    facts = raw.copy()
+    facts["segment"] = facts["subscription_type"].map(lambda t: SEGMENT_OF.get(t) if pd.notna(t) else None)
+    facts = facts[facts["segment"].notna()]
+    return daily(facts, keys=("series_id", "segment"))
+
+
+class Trees:
+    """A tree model as nested dicts, walked one feature row at a time."""
+
+    def __init__(self, nodes: pd.DataFrame, base: float, left_on_equal: bool):
+        self.base, self.left_on_equal = base, left_on_equal
+        self.trees = [{r.node_id: r for r in t.itertuples()} for _, t in nodes.groupby("tree_id", sort=True)]
+
+    def __call__(self, x) -> float:
+        total = self.base
+        for tree in self.trees:
+            n = tree[0]
+            while n.feature >= 0:
+                v = x[n.feature]
+                go_left = v <= n.threshold if self.left_on_equal else v < n.threshold
+                n = tree[n.left_id if go_left else n.right_id]
+            total += n.value
+        return total
+
+
+class Network:
+    """One-step LSTM segment network with its scaler, in NumPy."""
+
+    def __init__(self, weights: pd.DataFrame, scaler):
+        def gate(name):
+            g = weights[(weights.layer == 0) & (weights.gate == name)].sort_values("unit")
+            return np.stack(g["weights"].to_numpy()), g["bias"].to_numpy(), g["activation"].tolist()
+        self.i, self.g, self.o = gate("i"), gate("g"), gate("o")
+        head = weights[weights.gate == "dense"].iloc[0]
+        self.head = (np.asarray(head["weights"]), head["bias"], head["activation"])
+        self.center = np.asarray(scaler["x_center"])
+        sc = np.asarray(scaler["x_scale"], dtype=float)
+        self.scale = np.where(sc == 0, 1.0, sc)
+        self.y_center, self.y_scale = scaler["y_center"], scaler["y_scale"]
+
+    @staticmethod
+    def act(name, z):
+        return {"sigmoid": lambda v: 1 / (1 + np.exp(-v)), "tanh": np.tanh,
+                "linear": lambda v: v, "relu": lambda v: np.maximum(v, 0)}[name](z)
+
+    def __call__(self, x) -> float:
+        xs = (np.asarray(x) - self.center) / self.scale
+        def gate(g):
+            w, b, a = g
+            return np.array([self.act(a[u], w[u] @ xs + b[u]) for u in range(len(b))])
+        h = gate(self.o) * np.tanh(gate(self.i) * gate(self.g))
+        w, b, a = self.head
+        return float(self.act(a, w @ h + b)) * self.y_scale + self.y_center
