@@ -11,6 +11,7 @@ with the model, so planning stays fast however many trees there are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -32,7 +33,13 @@ class TreeEnsemble:
 
     def packed(self) -> dict:
         """The model as dense node arrays: position-indexed feature, threshold,
-        left, right and value, the root position of each tree, and the depth."""
+        left, right and value, the root position of each tree, and the depth.
+
+        Leaves point to themselves (feature 0, threshold +inf), so a walk
+        needs no leaf test; a model that goes left on ``<=`` gets each
+        threshold raised to the next double, which sends the same rows left
+        under ``<``.
+        """
         feat, thr, left, right, value, roots = [], [], [], [], [], []
         pos: dict[tuple[int, int], int] = {}
         for tree_id in sorted(self.trees):
@@ -47,10 +54,16 @@ class TreeEnsemble:
             for node_id in sorted(nodes):
                 f, t, l, r, v = nodes[node_id]
                 inner = f is not None and f >= 0
-                feat.append(int(f) if inner else -1)
-                thr.append(None if not inner or t is None else float(t))
-                left.append(pos.get((tree_id, l), MISSING) if inner else -1)
-                right.append(pos.get((tree_id, r), MISSING) if inner else -1)
+                here = pos[(tree_id, node_id)]
+                feat.append(int(f) if inner else 0)
+                if not inner:
+                    thr.append(math.inf)
+                elif t is None:
+                    thr.append(None)
+                else:
+                    thr.append(math.nextafter(float(t), math.inf) if self.left_on_equal else float(t))
+                left.append(pos.get((tree_id, l), MISSING) if inner else here)
+                right.append(pos.get((tree_id, r), MISSING) if inner else here)
                 value.append(None if inner or v is None else float(v))
             if 0 in nodes:
                 depth = max(depth, _depth(nodes, 0, 0))
@@ -116,18 +129,15 @@ def walk_trees(slot: Callable[[Column], Column]) -> Column:
     """Prediction of the packed model in the row's ``t_`` columns.
 
     ``slot(f)`` gives feature slot ``f`` (an int column, counted from 0).  Each
-    tree is walked from its root for ``t_depth`` levels, staying put once at a
-    leaf; leaf values are added to ``t_base`` in tree order.
+    tree is walked from its root for ``t_depth`` levels (a leaf points to
+    itself); leaf values are added to ``t_base`` in tree order.
     """
     feat, thr = F.col("t_feature"), F.col("t_threshold")
     left, right = F.col("t_left"), F.col("t_right")
 
     def descend(n, _):
-        f = F.get(feat, n)
-        x = slot(f)
-        t = F.get(thr, n)
-        go_left = F.when(F.col("t_left_on_equal"), x <= t).otherwise(x < t)
-        return F.when(f < 0, n).otherwise(F.when(go_left, F.get(left, n)).otherwise(F.get(right, n)))
+        go_left = slot(F.get(feat, n)) < F.get(thr, n)
+        return F.when(go_left, F.get(left, n)).otherwise(F.get(right, n))
 
     def add_tree(total, root):
         leaf = F.aggregate(F.sequence(F.lit(1), F.greatest(F.col("t_depth"), F.lit(1))), root, descend)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lagcast import MAX_HORIZON, N_LAGS, SERIES
 from lagcast.functions.columns import SEGMENTS, segment_rank
-from lagcast.functions.networks import predict_revenue
+from lagcast.functions.networks import bind, predict_revenue
 from lagcast.functions.trees import walk_trees
 from lagcast.operators.plans import plan_summary
 from lagcast.operators.series import feature_array
@@ -207,10 +207,16 @@ def forecast_trees(daily: DataFrame, current: DataFrame, runs: DataFrame, models
         ready = readiness(daily, current, runs)
     state = (window_state(ready.where(F.col("status") == "ok"))
              .join(F.broadcast(models), "model_id"))
-    fc = recursive_forecast(state, lambda slot, dslot: walk_trees(dslot))
+    fc = recursive_forecast(state, tree_predictor)
     return explode_steps(fc, keys)
 
 
+def tree_predictor(slot, dslot) -> Column:
+    """The packed tree model of the row, on the step's feature row built once."""
+    x = F.array(*[slot(j) for j in range(2 * N_LAGS + 1)])
+    return bind(x, lambda xv: walk_trees(lambda f: F.get(xv, f)))
+
+
 def segment_state(segment_daily: DataFrame, ready: DataFrame, networks: DataFrame) -> DataFrame:
     """One state row per ready run and segment, with that segment's network attached."""
     origins = ready.select(*ORIGIN).distinct()

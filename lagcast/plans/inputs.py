@@ -29,6 +29,14 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._kept: dict[str, DataFrame] = {}
+
+    def kept(self, name: str, build) -> DataFrame:
+        """``build()`` written once to the checkpoint folder and reused by every
+        consumer of this job, which cuts its lineage as well."""
+        if name not in self._kept:
+            self._kept[name] = build().checkpoint()
+        return self._kept[name]
 
     def table(self, name: str) -> DataFrame:
         return table(self.spark, self.data_dir, name)
@@ -37,13 +45,15 @@ class Inputs:
         return self.table("revenue_facts")
 
     def daily(self, with_counts: bool = False) -> DataFrame:
-        return daily_revenue(self.facts(), with_counts)
+        """The daily rollup, computed once per job; ``n_rows`` kept on request."""
+        daily = self.kept("daily", lambda: daily_revenue(self.facts(), True))
+        return daily if with_counts else daily.drop("n_rows")
 
     def segment_daily(self) -> DataFrame:
-        return segment_daily_revenue(self.facts())
+        return self.kept("segment_daily", lambda: segment_daily_revenue(self.facts()))
 
     def plans(self) -> DataFrame:
-        return current_plans(self.table("flag_plans"))
+        return self.kept("plans", lambda: current_plans(self.table("flag_plans")))
 
     def trees(self, model_ids: list[str] | None = None) -> dict[str, TreeEnsemble]:
         return load_tree_ensembles(self.table("tree_models"), self.table("tree_nodes"), model_ids)

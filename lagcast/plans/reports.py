@@ -120,11 +120,11 @@ def run_daily_report(spark: SparkSession, data_dir: str, out_dir: str, as_of=AS_
     segment networks).
     """
     inp = Inputs(spark, data_dir)
-    daily = inp.daily(with_counts=True).checkpoint()
+    daily = inp.daily(with_counts=True)
     current = inp.plans()
     runs = whole_runs(inp, daily, current, as_of, horizon, lag_offset,
                       model_id=model_id if forecaster == "tree" else None)
-    seg = inp.segment_daily().checkpoint() if forecaster == "lstm" else None
+    seg = inp.segment_daily() if forecaster == "lstm" else None
     ready = readiness(daily, current, runs, seg)
     write_partitions(ready.select(SERIES, "status", "history_rows",
                                   F.coalesce("plan_steps", F.lit(0)).alias("plan_steps"), "as_of"),

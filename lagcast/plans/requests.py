@@ -75,7 +75,7 @@ def serve(spark: SparkSession, data_dir: str, out_dir: str) -> int:
     inp = Inputs(spark, data_dir)
     batch = commit_log.next_batch(spark, out_dir, STATUS_SCHEMA)
     todo = _pending(inp, out_dir).checkpoint()
-    daily = inp.daily(with_counts=True).checkpoint()
+    daily = inp.daily(with_counts=True)
     fc = request_forecasts(inp, todo.where(F.col("status") == "pending"), daily, inp.plans()).checkpoint()
     served = fc.select("request_id").distinct().withColumn("served", F.lit(True))
     status = (todo.join(served, "request_id", "left")
@@ -104,7 +104,7 @@ def backfill(spark: SparkSession, data_dir: str, out_dir: str, template: str = T
     inp = Inputs(spark, data_dir)
     batch = commit_log.next_batch(spark, out_dir, STATUS_SCHEMA)
     todo = _pending(inp, out_dir).checkpoint()
-    daily = inp.daily(with_counts=True).checkpoint()
+    daily = inp.daily(with_counts=True)
     # Run keys take part in joins, so give them no nulls.
     pending = (todo.where(F.col("status") == "pending")
                .withColumn("baseline", F.coalesce("baseline", F.lit("on_or_before")))

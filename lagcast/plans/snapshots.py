@@ -32,7 +32,7 @@ def forecast_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None =
     written partitioned by as-of date (a rerun of a date replaces only it)."""
     out_dir = out_dir or new_run_dir(spark, "forecast_snapshots")
     inp = Inputs(spark, data_dir)
-    daily = inp.daily().checkpoint()
+    daily = inp.daily()
     fc = weekly_forecasts(inp, daily, inp.plans(), dates, horizon, lag_offset, model_id)
     write_partitions(fc.select(SERIES, "step", "forecast_date", "forecast", "as_of"), out_dir)
     return (spark.read.schema("series_id string, step int, forecast_date date, forecast double, "
@@ -65,7 +65,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, dates=tuple(WEEKLY_AS_
                       horizon=HORIZON, lag_offset=LAG_OFFSET, model_id=MODEL) -> DataFrame:
     """Forecasts from each weekly origin with the flags that really happened, beside the actuals."""
     inp = Inputs(spark, data_dir)
-    daily = inp.daily().checkpoint()
+    daily = inp.daily()
     plans = recorded_plans(daily, inp.as_of_dates(list(dates)), horizon)
     fc = weekly_forecasts(inp, daily, plans, dates, horizon, lag_offset, model_id)
     actual = daily.select(SERIES, F.col("report_date").alias("forecast_date"),

@@ -76,8 +76,8 @@ def streaming_run_requests(spark: SparkSession, data_dir: str, out_dir: str | No
     written exactly once; facts, plans and models are read as static tables."""
     out_dir = out_dir or new_run_dir(spark, "streaming_run_requests")
     inp = Inputs(spark, data_dir)
-    daily = inp.daily(with_counts=True).checkpoint()
-    current = inp.plans().checkpoint()
+    daily = inp.daily(with_counts=True)
+    current = inp.plans()
     tree_models = inp.table("tree_models")
     seen_path = f"{out_dir}/seen"
 
