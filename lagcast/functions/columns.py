@@ -29,10 +29,19 @@ MAPPED_TYPES = sorted(t for types in SEGMENT_TYPES.values() for t in types)
 def parse_report_date(text: Column | str) -> Column:
     """The calendar day of an exported date text, or null if unreadable.
 
-    Impossible days such as 2021-02-30 are null, the time of day is dropped.
+    The text, trimmed of white space, must be ``YYYY-MM-DD`` or
+    ``YYYY-MM-DD HH:MM:SS`` (:data:`REPORT_DATE_PATTERN`).  Strict parsers
+    check the fields, so impossible days such as 2021-02-30 and hours past 23
+    are null; the time of day is dropped.  Lengths and strict parsing stand in
+    for the pattern, which is much cheaper per row than a regular expression.
     """
-    day = F.regexp_extract(text, REPORT_DATE_PATTERN, 1)
-    return F.try_to_date(F.when(day != "", day), "yyyy-MM-dd")
+    c = F.col(text) if isinstance(text, str) else text
+    t = F.trim(c, F.lit(" \t\n\r\f\u000b"))
+    n = F.length(t)
+    day = F.substring(t, 1, 10)
+    digits = F.substring(day, 1, 4).rlike("^[0-9]{4}$")
+    with_time = (n == 19) & F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    return F.when(((n == 10) | with_time) & digits, F.try_to_date(day, "yyyy-MM-dd"))
 
 
 def clean_revenue(revenue: Column | str) -> Column:
@@ -55,11 +64,12 @@ def money_sum(revenue: Column | str) -> Column:
 def first_flag_by_row(flag: str = "flag", row_id: str = "row_id") -> Column:
     """The flag of the row with the smallest row_id among rows with a non-null flag.
 
-    Written as the minimum of (row_id, flag) pairs so that partial
-    aggregation combines it before the shuffle.
+    ``min_by`` skips rows whose ordering is null, so rows without a flag are
+    given no ordering.  Its buffer is fixed-width, so it runs in a hash
+    aggregate and is combined map-side before the shuffle.
     """
     f = F.col(flag)
-    return F.min(F.when(f.isNotNull(), F.struct(F.col(row_id).alias("r"), f.alias("f"))))["f"]
+    return F.min_by(f, F.when(f.isNotNull(), F.col(row_id)))
 
 
 def segment_of(subscription_type: Column | str, mapping: dict[str, list[int]] = SEGMENT_TYPES) -> Column:

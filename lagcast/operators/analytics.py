@@ -55,7 +55,7 @@ def series_data_quality(raw: DataFrame) -> DataFrame:
     raw_counts = raw.groupBy(SERIES).agg(F.count("*").alias("raw_rows"),
                                          F.count_distinct("row_id").alias("distinct_rows"))
     distinct = (raw.select("row_id", SERIES, "report_date", "revenue", "flag", "subscription_type")
-                .dropDuplicates(["row_id"])
+                .distinct()
                 .withColumn("day", parse_report_date("report_date")))
     rev = F.col("revenue")
     per = distinct.groupBy(SERIES).agg(

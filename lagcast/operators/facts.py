@@ -32,8 +32,15 @@ def dedupe_revenue_facts(raw: DataFrame) -> DataFrame:
 
 
 def _distinct_rows(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct rows over ``row_id`` and ``columns``.
+
+    Copies agree on every column, so distinct rows are one per row_id.  A
+    plain ``distinct`` keys a hash aggregate on the columns themselves, where
+    keeping the first value of each string column per row_id would force a
+    sort-based aggregate.
+    """
     cols = list(dict.fromkeys(["row_id", *columns]))
-    return raw.select(*cols).dropDuplicates(["row_id"])
+    return raw.select(*cols).distinct()
 
 
 def parse_dates(raw: DataFrame) -> DataFrame:
@@ -49,11 +56,11 @@ def parsed_facts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct fact rows with the parsed day (null when unreadable) and clean revenue.
 
     ``columns`` limits the output to what the caller needs, so the scan reads
-    only those columns.
+    only those columns.  The date is parsed once per row before copies are
+    removed; copies carry the same text, so they still collapse.
     """
     cols = columns or FACT_COLUMNS
     needed = list(dict.fromkeys(["row_id", "report_date", *cols]))
-    out = _distinct_rows(raw, needed)
     exprs = []
     for c in needed:
         if c == "report_date":
@@ -62,7 +69,7 @@ def parsed_facts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
             exprs.append(clean_revenue("revenue").alias("revenue"))
         else:
             exprs.append(F.col(c))
-    return out.select(*exprs)
+    return raw.select(*exprs).distinct()
 
 
 def clean_facts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
