@@ -125,27 +125,41 @@ def packed_models(spark, models: dict[str, "TreeEnsemble"]) -> DataFrame:
     return spark.createDataFrame(rows, PACKED_SCHEMA)
 
 
-def walk_trees(slot: Callable[[Column], Column]) -> Column:
+def walk_trees(slot: Callable[[Column], Column], depth: int | None = None) -> Column:
     """Prediction of the packed model in the row's ``t_`` columns.
 
-    ``slot(f)`` gives feature slot ``f`` (an int column, counted from 0).  Each
-    tree is walked from its root for ``t_depth`` levels (a leaf points to
-    itself); leaf values are added to ``t_base`` in tree order.
+    ``slot(f)`` gives feature slot ``f`` (an int column, counted from 0).  All
+    trees are walked together, one level at a time from their roots (a leaf
+    points to itself); leaf values are then added to ``t_base`` in tree
+    order.  With ``depth`` known (the deepest tree of any model scored) the
+    levels are unrolled; otherwise each tree loops ``t_depth`` times.
     """
     feat, thr = F.col("t_feature"), F.col("t_threshold")
     left, right = F.col("t_left"), F.col("t_right")
 
-    def descend(n, _):
+    def descend(n):
         go_left = slot(F.get(feat, n)) < F.get(thr, n)
         return F.when(go_left, F.get(left, n)).otherwise(F.get(right, n))
 
+    if depth is not None:
+        nodes = F.col("t_roots")
+        for _ in range(max(depth, 1)):
+            nodes = F.transform(nodes, descend)
+        return F.aggregate(nodes, F.col("t_base"), lambda total, n: total + F.get(F.col("t_value"), n))
+
     def add_tree(total, root):
-        leaf = F.aggregate(F.sequence(F.lit(1), F.greatest(F.col("t_depth"), F.lit(1))), root, descend)
+        leaf = F.aggregate(F.sequence(F.lit(1), F.greatest(F.col("t_depth"), F.lit(1))), root,
+                           lambda n, _: descend(n))
         return total + F.get(F.col("t_value"), leaf)
 
     return F.aggregate(F.col("t_roots"), F.col("t_base"), add_tree)
 
 
+def max_depth(models: dict[str, "TreeEnsemble"]) -> int:
+    """The deepest tree of ``models``."""
+    return max((m.packed()["t_depth"] for m in models.values()), default=1)
+
+
 def load_tree_ensembles(tree_models: DataFrame, tree_nodes: DataFrame,
                         model_ids: list[str] | None = None,
                         max_nodes: int = MAX_MODEL_NODES) -> dict[str, TreeEnsemble]:

@@ -199,7 +199,8 @@ def forecast_trees(daily: DataFrame, current: DataFrame, runs: DataFrame, models
     """Tree-ensemble forecast of every ready run: ``keys, step, forecast_date, forecast``.
 
     ``runs`` name their model in ``model_id``; ``models`` is the packed model
-    table (:func:`lagcast.functions.trees.packed_models`), broadcast to them.
+    table (:func:`lagcast.functions.trees.packed_models`), broadcast to them;
+    its ``depth`` attribute, when set, unrolls the tree walk.
     ``ready`` may pass readiness rows already computed for these runs.
     """
     keys = keys or list(runs.columns)
@@ -207,14 +208,15 @@ def forecast_trees(daily: DataFrame, current: DataFrame, runs: DataFrame, models
         ready = readiness(daily, current, runs)
     state = (window_state(ready.where(F.col("status") == "ok"))
              .join(F.broadcast(models), "model_id"))
-    fc = recursive_forecast(state, tree_predictor)
+    depth = getattr(models, "depth", None)
+    fc = recursive_forecast(state, lambda slot, dslot: tree_predictor(slot, dslot, depth))
     return explode_steps(fc, keys)
 
 
-def tree_predictor(slot, dslot) -> Column:
+def tree_predictor(slot, dslot, depth: int | None = None) -> Column:
     """The packed tree model of the row, on the step's feature row built once."""
     x = F.array(*[slot(j) for j in range(2 * N_LAGS + 1)])
-    return bind(x, lambda xv: walk_trees(lambda f: F.get(xv, f)))
+    return bind(x, lambda xv: walk_trees(lambda f: F.get(xv, f), depth))
 
 
 def segment_state(segment_daily: DataFrame, ready: DataFrame, networks: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ def score_trees(features: DataFrame, models: DataFrame, model_id: str) -> DataFr
     """Add ``prediction``: the packed tree model ``model_id`` applied to ``features``."""
     return (features.withColumn("model_id", F.lit(model_id))
             .join(F.broadcast(models), "model_id")
-            .withColumn("prediction", walk_trees(lambda f: F.get(F.col("features"), f)))
+            .withColumn("prediction", walk_trees(lambda f: F.get(F.col("features"), f),
+                                                 getattr(models, "depth", None)))
             .drop(*models.columns))
 
 

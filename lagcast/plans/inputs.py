@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagcast.functions.trees import TreeEnsemble, load_tree_ensembles, packed_models
+from lagcast.functions.trees import TreeEnsemble, load_tree_ensembles, max_depth, packed_models
 from lagcast.operators.plans import current_plans
 from lagcast.operators.series import daily_revenue, segment_daily_revenue
 from lagcast.sources.models import pack_networks
@@ -26,14 +26,19 @@ WEEKLY_AS_OF = ["2023-08-09", "2023-08-16", "2023-08-23", "2023-08-30",
 class Inputs:
     """Lazily built tables and stages of one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, keep: bool = True):
         self.spark = spark
         self.data_dir = data_dir
+        self.keep = keep
         self._kept: dict[str, DataFrame] = {}
+        self._models: dict = {}
 
     def kept(self, name: str, build) -> DataFrame:
         """``build()`` written once to the checkpoint folder and reused by every
-        consumer of this job, which cuts its lineage as well."""
+        consumer of this job, which cuts its lineage as well.  Jobs that use a
+        stage once (``keep=False``) skip the write."""
+        if not self.keep:
+            return build()
         if name not in self._kept:
             self._kept[name] = build().checkpoint()
         return self._kept[name]
@@ -56,10 +61,18 @@ class Inputs:
         return self.kept("plans", lambda: current_plans(self.table("flag_plans")))
 
     def trees(self, model_ids: list[str] | None = None) -> dict[str, TreeEnsemble]:
-        return load_tree_ensembles(self.table("tree_models"), self.table("tree_nodes"), model_ids)
+        key = tuple(sorted(model_ids)) if model_ids is not None else None
+        if ("trees", key) not in self._models:
+            self._models[("trees", key)] = load_tree_ensembles(
+                self.table("tree_models"), self.table("tree_nodes"), model_ids)
+        return self._models[("trees", key)]
 
     def packed_trees(self, model_ids: list[str] | None = None) -> DataFrame:
-        return packed_models(self.spark, self.trees(model_ids))
+        """Packed tree models, with their deepest tree as the ``depth`` attribute."""
+        models = self.trees(model_ids)
+        packed = packed_models(self.spark, models)
+        packed.depth = max_depth(models)
+        return packed
 
     def networks(self) -> DataFrame:
         return pack_networks(self.table("network_weights"), self.table("scalers"))
