@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagcast import N_LAGS, SERIES
-from lagcast.functions.columns import first_flag_by_row, flag_value, money_sum
+from lagcast.functions.columns import cents, first_flag_by_row, flag_value, money_sum, segment_of
 from lagcast.operators.facts import assign_segments, clean_facts
 
 
@@ -26,6 +26,42 @@ def daily_rollup(facts: DataFrame, keys: list[str]) -> DataFrame:
                  F.count("*").alias("n_rows")))
 
 
+def type_daily(raw: DataFrame) -> DataFrame:
+    """Per series, day and subscription type: exact revenue sum (decimal), the
+    smallest row_id with a flag and that flag, and the row count.
+
+    One pass over the export from which both the whole-series and the
+    per-segment daily tables are small re-aggregations.
+    """
+    facts = clean_facts(raw, ["row_id", SERIES, "report_date", "revenue", "flag", "subscription_type"])
+    f = F.col("flag")
+    return (facts.groupBy(SERIES, "report_date", "subscription_type")
+            .agg(F.sum(cents("revenue")).alias("cents"),
+                 F.min(F.when(f.isNotNull(), F.col("row_id"))).alias("flag_row"),
+                 first_flag_by_row().alias("flag"),
+                 F.count("*").alias("n_rows")))
+
+
+def rollup_types(typed: DataFrame, keys: list[str]) -> DataFrame:
+    """Re-aggregate :func:`type_daily` rows to ``keys`` and day."""
+    return (typed.groupBy(*keys, "report_date")
+            .agg(F.coalesce(F.sum("cents"), F.lit(0)).cast("double").alias("revenue"),
+                 F.min_by("flag", "flag_row").alias("flag"),
+                 F.sum("n_rows").alias("n_rows")))
+
+
+def daily_from_types(typed: DataFrame, with_counts: bool = False) -> DataFrame:
+    cols = [SERIES, "report_date", "revenue", "flag"] + (["n_rows"] if with_counts else [])
+    return rollup_types(typed, [SERIES]).select(*cols)
+
+
+def segment_daily_from_types(typed: DataFrame) -> DataFrame:
+    segmented = typed.withColumn("segment", segment_of("subscription_type")).where(
+        F.col("segment").isNotNull())
+    return rollup_types(segmented, [SERIES, "segment"]).select(
+        SERIES, "segment", "report_date", "revenue", "flag")
+
+
 def daily_revenue(raw: DataFrame, with_counts: bool = False) -> DataFrame:
     """One row per series and readable day of the raw export, all types counted.
 

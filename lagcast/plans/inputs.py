@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lagcast.functions.trees import TreeEnsemble, load_tree_ensembles, max_depth, packed_models
 from lagcast.operators.plans import current_plans
-from lagcast.operators.series import daily_revenue, segment_daily_revenue
+from lagcast.operators.series import (daily_from_types, daily_revenue, segment_daily_from_types,
+                                     segment_daily_revenue, type_daily)
 from lagcast.sources.models import pack_networks
 from lagcast.sources.tables import table
 
@@ -49,13 +50,21 @@ class Inputs:
     def facts(self) -> DataFrame:
         return self.table("revenue_facts")
 
+    def types(self) -> DataFrame:
+        """The per series, day and subscription type rollup both daily tables come from."""
+        return self.kept("types", lambda: type_daily(self.facts()))
+
     def daily(self, with_counts: bool = False) -> DataFrame:
         """The daily rollup, computed once per job; ``n_rows`` kept on request."""
-        daily = self.kept("daily", lambda: daily_revenue(self.facts(), True))
+        if not self.keep:
+            return daily_revenue(self.facts(), with_counts)
+        daily = self.kept("daily", lambda: daily_from_types(self.types(), True))
         return daily if with_counts else daily.drop("n_rows")
 
     def segment_daily(self) -> DataFrame:
-        return self.kept("segment_daily", lambda: segment_daily_revenue(self.facts()))
+        if not self.keep:
+            return segment_daily_revenue(self.facts())
+        return self.kept("segment_daily", lambda: segment_daily_from_types(self.types()))
 
     def plans(self) -> DataFrame:
         return self.kept("plans", lambda: current_plans(self.table("flag_plans")))
