@@ -165,7 +165,7 @@ def segmented_runs(inp: Inputs, as_of=AS_OF, horizon=HORIZON, lag_offset=LAG_OFF
 def segment_forecast_breakdown(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon=HORIZON,
                                lag_offset=LAG_OFFSET) -> DataFrame:
     """Each segment network's own predictions, step by step, for every ready series."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, segments=True)
     daily, current, runs = segmented_runs(inp, as_of, horizon, lag_offset)
     return (fc.forecast_segments(daily, inp.segment_daily(), current, runs, inp.networks())
             .select(SERIES, "segment", "step", "forecast_date", "prediction"))
@@ -174,7 +174,7 @@ def segment_forecast_breakdown(spark: SparkSession, data_dir: str, as_of=AS_OF,
 def forecast_segmented(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon=HORIZON,
                        lag_offset=LAG_OFFSET) -> DataFrame:
     """Five-segment network forecast of every ready series, summed per day."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, segments=True)
     daily, current, runs = segmented_runs(inp, as_of, horizon, lag_offset)
     return (fc.forecast_segmented(daily, inp.segment_daily(), current, runs, inp.networks())
             .select(*OUT))
@@ -200,14 +200,14 @@ def _first_segment_rows(inp: Inputs, as_of, horizon, lag_offset) -> DataFrame:
 def scale_features(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon=HORIZON,
                    lag_offset=LAG_OFFSET) -> DataFrame:
     """Each ready series' first segment feature rows, scaled with the segment's scaler."""
-    return _first_segment_rows(Inputs(spark, data_dir), as_of, horizon, lag_offset).select(
+    return _first_segment_rows(Inputs(spark, data_dir, segments=True), as_of, horizon, lag_offset).select(
         SERIES, "segment", "features", "scaled")
 
 
 def unscale_predictions(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon=HORIZON,
                         lag_offset=LAG_OFFSET) -> DataFrame:
     """Each segment network's first-step output, raw and back in revenue units."""
-    rows = _first_segment_rows(Inputs(spark, data_dir), as_of, horizon, lag_offset)
+    rows = _first_segment_rows(Inputs(spark, data_dir, segments=True), as_of, horizon, lag_offset)
     raw = network_output(F.col("scaled"), F.col("m_i_rows"), F.col("m_g_rows"), F.col("m_o_rows"),
                          F.col("m_head"))
     return (rows.withColumn("raw", raw)

@@ -27,10 +27,14 @@ WEEKLY_AS_OF = ["2023-08-09", "2023-08-16", "2023-08-23", "2023-08-30",
 class Inputs:
     """Lazily built tables and stages of one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, keep: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, keep: bool = True,
+                 segments: bool = False):
+        """``keep`` reuses stages through checkpoints; ``segments`` says the job
+        needs the per-segment daily table too, so both come from one pass."""
         self.spark = spark
         self.data_dir = data_dir
         self.keep = keep
+        self.segments = segments
         self._kept: dict[str, DataFrame] = {}
         self._models: dict = {}
 
@@ -58,11 +62,14 @@ class Inputs:
         """The daily rollup, computed once per job; ``n_rows`` kept on request."""
         if not self.keep:
             return daily_revenue(self.facts(), with_counts)
-        daily = self.kept("daily", lambda: daily_from_types(self.types(), True))
+        if self.segments:
+            daily = self.kept("daily", lambda: daily_from_types(self.types(), True))
+        else:
+            daily = self.kept("daily", lambda: daily_revenue(self.facts(), True))
         return daily if with_counts else daily.drop("n_rows")
 
     def segment_daily(self) -> DataFrame:
-        if not self.keep:
+        if not (self.keep and self.segments):
             return segment_daily_revenue(self.facts())
         return self.kept("segment_daily", lambda: segment_daily_from_types(self.types()))
 

@@ -119,7 +119,7 @@ def run_daily_report(spark: SparkSession, data_dir: str, out_dir: str, as_of=AS_
     ``forecaster`` is ``tree`` (whole series, ``model_id``) or ``lstm`` (five
     segment networks).
     """
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, segments=forecaster == "lstm")
     daily = inp.daily(with_counts=True)
     current = inp.plans()
     runs = whole_runs(inp, daily, current, as_of, horizon, lag_offset,

@@ -72,7 +72,7 @@ def serve(spark: SparkSession, data_dir: str, out_dir: str) -> int:
     Forecasts are written partitioned by as-of date, then one status row per
     request (served, retry, invalid or not ready) commits the batch.
     """
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, segments=True)
     batch = commit_log.next_batch(spark, out_dir, STATUS_SCHEMA)
     todo = _pending(inp, out_dir).checkpoint()
     daily = inp.daily(with_counts=True)
@@ -101,7 +101,7 @@ def request_status_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def backfill(spark: SparkSession, data_dir: str, out_dir: str, template: str = TEMPLATE) -> int:
     """Replay the daily report of every served request not yet done into ``out_dir``."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, segments=True)
     batch = commit_log.next_batch(spark, out_dir, STATUS_SCHEMA)
     todo = _pending(inp, out_dir).checkpoint()
     daily = inp.daily(with_counts=True)
