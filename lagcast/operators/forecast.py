@@ -65,6 +65,8 @@ def candidate_series(daily: DataFrame, current: DataFrame, as_of_dates: DataFram
     ``as_of_dates`` is a short list of dates (one column ``as_of``), broadcast
     against each series' first day.
     """
+    # The date list is bounded by the calendar days asked for, so it is
+    # broadcast; the range condition then needs no shuffle of the series.
     first = daily.groupBy(SERIES).agg(F.min("report_date").alias("first_day"))
     with_history = (first.join(F.broadcast(as_of_dates), F.col("first_day") < F.col("as_of"))
                     .select(SERIES, "as_of"))

@@ -22,7 +22,7 @@ def request_status(requests: DataFrame, tree_models: DataFrame) -> DataFrame:
     bad = (F.col("horizon").isNull() | (F.col("horizon") < 1) | (F.col("horizon") > MAX_HORIZON)
            | ~F.coalesce(F.col("forecaster").isin("tree", "lstm"), F.lit(False))
            | ((F.col("forecaster") == "tree") & F.col("known_model").isNull()))
-    return (requests.join(F.broadcast(known), F.col("model_id") == F.col("known_model"), "left")
+    return (requests.join(known, F.col("model_id") == F.col("known_model"), "left")
             .withColumn("rn", F.row_number().over(w))
             .withColumn("status", F.when(bad, "invalid").when(F.col("rn") > 1, "retry")
                         .otherwise("pending"))

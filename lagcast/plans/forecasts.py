@@ -222,7 +222,7 @@ def bind_segment_models(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Data
     weights = inp.table("network_weights").groupBy("model_id").agg(F.count("*").alias("n_weight_rows"))
     scalers = inp.table("scalers").select("model_id").distinct().withColumn("has_scaler", F.lit(True))
     models = weights.join(scalers, "model_id", "left")
-    return (pairs.join(F.broadcast(models), F.col("segment") == F.col("model_id"), "left")
+    return (pairs.join(models, F.col("segment") == F.col("model_id"), "left")
             .select(SERIES, "segment",
                     F.when(F.col("has_scaler"), F.col("model_id")).alias("model_id"),
                     F.coalesce("n_weight_rows", F.lit(0)).cast("bigint").alias("n_weight_rows")))

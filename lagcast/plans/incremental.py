@@ -57,7 +57,7 @@ def update_daily(spark: SparkSession, raw: DataFrame, table_dir: str, cutoff) ->
         existing.limit(1).collect()
     except AnalysisException:
         existing = spark.createDataFrame([], DAILY_TABLE)
-    kept = (existing.join(F.broadcast(months), "month", "left_semi")
+    kept = (existing.join(months, "month", "left_semi")
             .join(touched, [SERIES, "report_date"], "left_anti").drop("month"))
     stage = f"{table_dir}/stage/run={run + 1}"
     (kept.unionByName(recomputed).withColumn("month", month_start("report_date"))

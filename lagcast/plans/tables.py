@@ -31,7 +31,7 @@ def merge_plans(spark: SparkSession, incoming: DataFrame, table_dir: str) -> Non
         existing = spark.createDataFrame([], PLAN_TABLE)
     touched = incoming.select("as_of").distinct()
     merged = current_plans(
-        existing.join(F.broadcast(touched), "as_of", "left_semi").unionByName(
+        existing.join(touched, "as_of", "left_semi").unionByName(
             incoming.select(SERIES, "as_of", "step", "flag", "revision"))).checkpoint()
     write_partitions(merged.select(SERIES, "step", "flag", "revision", "as_of"), table_dir)
 

@@ -48,4 +48,4 @@ def read_committed(spark: SparkSession, path: str, schema: T.StructType,
     batches = committed(spark, path, record_schema).select("batch").distinct()
     data = _read(spark, f"{path}/data", T.StructType([*schema.fields,
                                                        T.StructField("batch", T.LongType())]))
-    return data.join(F.broadcast(batches), "batch", "left_semi").drop("batch")
+    return data.join(batches, "batch", "left_semi").drop("batch")
