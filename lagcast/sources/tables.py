@@ -108,17 +108,21 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+               **csv_options) -> DataFrame:
     """Read one table with an explicit schema, binding columns by name.
 
     ``fmt`` is ``parquet`` (the default) or ``csv``; a CSV export must have a
     header row, its text is cast to the schema's types, and text that does not
-    fit a type becomes null rather than failing the job.
+    fit a type becomes null rather than failing the job.  ``csv_options``
+    (such as ``nullValue``) go to the CSV reader; white space is kept.
     """
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = (spark.read.option("header", True).option("inferSchema", False)
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .options(**csv_options).csv(path))
         present = set(raw.columns)
         cols = []
         for field in schema.fields:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from lagcast import SERIES
 from lagcast.functions.columns import cents, clean_revenue, first_flag_by_row, parse_report_date
@@ -66,7 +67,11 @@ def streaming_daily_revenue(spark: SparkSession, data_dir: str, out_dir: str | N
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .foreachBatch(upsert).trigger(availableNow=True).start())
     query.awaitTermination()
-    changes = spark.read.schema(DAILY_CHANGES + ", batch long").parquet(f"{out_dir}/changes")
+    schema = DAILY_CHANGES + ", batch long"
+    try:
+        changes = spark.read.schema(schema).parquet(f"{out_dir}/changes")
+    except AnalysisException:
+        changes = spark.createDataFrame([], schema)
     return current_rows(changes, [SERIES, "report_date"])
 
 
