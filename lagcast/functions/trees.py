@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,31 +72,6 @@ class TreeEnsemble:
                 "t_value": value, "t_roots": roots, "t_depth": depth,
                 "t_base": float(self.base_score), "t_left_on_equal": bool(self.left_on_equal)}
 
-    def expression(self, slot: Callable[[int], Column]) -> Column:
-        """base_score plus the leaf value each tree reaches, as one expression.
-
-        ``slot(j)`` gives the column of feature slot ``j`` (counted from 0).
-        A row goes left when ``x[feature] < threshold`` (``<=`` when
-        ``left_on_equal``).
-        """
-        total = F.lit(float(self.base_score))
-        for tree_id in sorted(self.trees):
-            total = total + self._node(self.trees[tree_id], 0, slot, 0)
-        return total
-
-    def _node(self, nodes: dict[int, tuple], node_id: int, slot, depth: int) -> Column:
-        if node_id not in nodes:
-            raise ValueError(f"model {self.model_id}: node {node_id} is missing")
-        if depth > len(nodes):
-            raise ValueError(f"model {self.model_id}: tree has a cycle")
-        feature, threshold, left_id, right_id, value = nodes[node_id]
-        if feature < 0:
-            return F.lit(value).cast("double")
-        x = slot(feature)
-        go_left = x <= F.lit(threshold) if self.left_on_equal else x < F.lit(threshold)
-        return F.when(go_left, self._node(nodes, left_id, slot, depth + 1)).otherwise(
-            self._node(nodes, right_id, slot, depth + 1))
-
 
 # Position of a node that does not exist; reading it gives null.
 MISSING = -2
@@ -115,6 +91,17 @@ PACKED_SCHEMA = ("model_id string, t_feature array<int>, t_threshold array<doubl
                  "t_depth int, t_base double, t_left_on_equal boolean")
 
 
+class PackedTrees(NamedTuple):
+    """Packed tree models and the depth of their deepest tree."""
+    table: DataFrame
+    depth: int
+
+
+def pack_trees(spark, models: dict[str, "TreeEnsemble"]) -> PackedTrees:
+    """Packed models ready to broadcast, with the depth that unrolls their walk."""
+    return PackedTrees(packed_models(spark, models), max_depth(models))
+
+
 def packed_models(spark, models: dict[str, "TreeEnsemble"]) -> DataFrame:
     """One broadcastable row of node arrays per model (columns prefixed ``t_``)."""
     rows = []
@@ -183,19 +170,3 @@ def load_tree_ensembles(tree_models: DataFrame, tree_nodes: DataFrame,
         model.trees.setdefault(r["tree_id"], {})[r["node_id"]] = (
             r["feature"], r["threshold"], r["left_id"], r["right_id"], r["value"])
     return out
-
-
-def ensemble_expression(models: dict[str, TreeEnsemble], model_col: Column | str | None,
-                        slot: Callable[[int], Column]) -> Column:
-    """Prediction of the model named by ``model_col`` (or the only model)."""
-    if model_col is None:
-        if len(models) != 1:
-            raise ValueError("a model column is needed to choose among several models")
-        return next(iter(models.values())).expression(slot)
-    mc = F.col(model_col) if isinstance(model_col, str) else model_col
-    expr = None
-    for model_id, model in sorted(models.items()):
-        cond = mc == F.lit(model_id)
-        value = model.expression(slot)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagcast import SERIES
-from lagcast.functions.columns import (MAPPED_TYPES, cents, clean_revenue, month_start,
+from lagcast.functions.columns import (MAPPED_TYPES, cents, month_start,
                                        parse_report_date, strip_space, utc_day)
 
 
@@ -121,7 +121,3 @@ def offer_revenue_ranking(facts: DataFrame, top: int = 5) -> DataFrame:
     w = Window.partitionBy("month").orderBy(F.col("revenue").desc(), F.col("offer"))
     return (per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("month", "rank", "offer", "revenue", "n_rows"))
-
-
-def nan_as_null(df: DataFrame) -> DataFrame:
-    return df.withColumn("revenue", clean_revenue("revenue"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from lagcast import MAX_HORIZON, N_LAGS, SERIES
 from lagcast.functions.columns import SEGMENTS, segment_rank
 from lagcast.functions.networks import bind, predict_revenue
-from lagcast.functions.trees import walk_trees
+from lagcast.functions.trees import PackedTrees, walk_trees
 from lagcast.operators.plans import plan_summary
 from lagcast.operators.series import feature_array
 from lagcast.session import fold_partitions
@@ -196,22 +196,20 @@ def explode_steps(forecasts: DataFrame, keys: list[str], value: str = "forecast"
             .drop("pos"))
 
 
-def forecast_trees(daily: DataFrame, current: DataFrame, runs: DataFrame, models: DataFrame,
+def forecast_trees(daily: DataFrame, current: DataFrame, runs: DataFrame, models: PackedTrees,
                    keys: list[str] | None = None, ready: DataFrame | None = None) -> DataFrame:
     """Tree-ensemble forecast of every ready run: ``keys, step, forecast_date, forecast``.
 
-    ``runs`` name their model in ``model_id``; ``models`` is the packed model
-    table (:func:`lagcast.functions.trees.packed_models`), broadcast to them;
-    its ``depth`` attribute, when set, unrolls the tree walk.
+    ``runs`` name their model in ``model_id``; ``models`` are the packed
+    models (:func:`lagcast.functions.trees.pack_trees`), broadcast to them.
     ``ready`` may pass readiness rows already computed for these runs.
     """
     keys = keys or list(runs.columns)
     if ready is None:
         ready = readiness(daily, current, runs)
     state = (window_state(ready.where(F.col("status") == "ok"))
-             .join(F.broadcast(models), "model_id"))
-    depth = getattr(models, "depth", None)
-    fc = recursive_forecast(state, lambda slot, dslot: tree_predictor(slot, dslot, depth))
+             .join(F.broadcast(models.table), "model_id"))
+    fc = recursive_forecast(state, lambda slot, dslot: tree_predictor(slot, dslot, models.depth))
     return explode_steps(fc, keys)
 
 

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from lagcast import N_FEATURES, SERIES
 from lagcast.functions.networks import predict_revenue
-from lagcast.functions.trees import walk_trees
+from lagcast.functions.trees import PackedTrees, walk_trees
 
 
-def score_trees(features: DataFrame, models: DataFrame, model_id: str) -> DataFrame:
+def score_trees(features: DataFrame, models: PackedTrees, model_id: str) -> DataFrame:
     """Add ``prediction``: the packed tree model ``model_id`` applied to ``features``."""
     return (features.withColumn("model_id", F.lit(model_id))
-            .join(F.broadcast(models), "model_id")
-            .withColumn("prediction", walk_trees(lambda f: F.get(F.col("features"), f),
-                                                 getattr(models, "depth", None)))
-            .drop(*models.columns))
+            .join(F.broadcast(models.table), "model_id")
+            .withColumn("prediction", walk_trees(lambda f: F.get(F.col("features"), f), models.depth))
+            .drop(*models.table.columns))
 
 
 def score_networks(features: DataFrame, networks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagcast.functions.trees import TreeEnsemble, load_tree_ensembles, max_depth, packed_models
+from lagcast.functions.trees import PackedTrees, TreeEnsemble, load_tree_ensembles, pack_trees
 from lagcast.operators.plans import current_plans
 from lagcast.operators.series import (daily_from_types, daily_revenue, segment_daily_from_types,
                                      segment_daily_revenue, type_daily)
@@ -83,12 +83,9 @@ class Inputs:
                 self.table("tree_models"), self.table("tree_nodes"), model_ids)
         return self._models[("trees", key)]
 
-    def packed_trees(self, model_ids: list[str] | None = None) -> DataFrame:
-        """Packed tree models, with their deepest tree as the ``depth`` attribute."""
-        models = self.trees(model_ids)
-        packed = packed_models(self.spark, models)
-        packed.depth = max_depth(models)
-        return packed
+    def packed_trees(self, model_ids: list[str] | None = None) -> PackedTrees:
+        """Packed tree models ready to broadcast, with the depth of their walk."""
+        return pack_trees(self.spark, self.trees(model_ids))
 
     def networks(self) -> DataFrame:
         return pack_networks(self.table("network_weights"), self.table("scalers"))

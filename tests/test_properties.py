@@ -26,10 +26,16 @@ def test_forecast_plans_stay_in_the_jvm(spark, job):
 
 
 def test_plan_does_not_grow_with_the_horizon(spark):
+    import re
     d = folder("sf0.001")
-    short = plan_text(forecasts.forecast_total(spark, d, horizon=3))
-    long = plan_text(forecasts.forecast_total(spark, d, horizon=44))
-    assert abs(len(short) - len(long)) < 50
+
+    def shape(df):
+        # Expression ids and literals differ between plans; the operators do not.
+        return re.sub(r"[0-9]+", "", plan_text(df))
+    short = shape(forecasts.forecast_total(spark, d, horizon=3))
+    long = shape(forecasts.forecast_total(spark, d, horizon=44))
+    assert short.count("\n") == long.count("\n")
+    assert abs(len(short) - len(long)) < 20
 
 
 def test_shorter_horizon_is_a_prefix(spark):
@@ -41,10 +47,10 @@ def test_shorter_horizon_is_a_prefix(spark):
     state = fc.window_state(ready)
     short = state.withColumn("plan", F.slice("plan", 1, 7))
     models = inp.packed_trees(["gbt_total_a"])
-    full = {r[0]: r[1] for r in fc.recursive_forecast(state.join(F.broadcast(models), "model_id"),
+    full = {r[0]: r[1] for r in fc.recursive_forecast(state.join(F.broadcast(models.table), "model_id"),
                                                       lambda s, ds: fc.tree_predictor(s, ds, models.depth))
             .select("series_id", "forecast").collect()}
-    part = {r[0]: r[1] for r in fc.recursive_forecast(short.join(F.broadcast(models), "model_id"),
+    part = {r[0]: r[1] for r in fc.recursive_forecast(short.join(F.broadcast(models.table), "model_id"),
                                                       lambda s, ds: fc.tree_predictor(s, ds, models.depth))
             .select("series_id", "forecast").collect()}
     assert full and all(part[s] == full[s][:7] for s in full)
