@@ -189,8 +189,13 @@ def window_state(ready: DataFrame) -> DataFrame:
 
 
 def explode_steps(forecasts: DataFrame, keys: list[str], value: str = "forecast") -> DataFrame:
-    """One row per forecast step, dated: step 1 is the as-of date itself."""
-    return (forecasts.select(*keys, F.posexplode("forecast").alias("pos", value))
+    """One row per forecast step, dated: step 1 is the as-of date itself.
+
+    The outer form keeps Catalyst from inferring a non-empty-array filter on
+    the forecast and pushing it below, which would run the fold twice.
+    """
+    return (forecasts.select(*keys, F.posexplode_outer("forecast").alias("pos", value))
+            .where(F.col("pos").isNotNull())
             .withColumn("step", (F.col("pos") + 1).cast("int"))
             .withColumn("forecast_date", F.date_add("as_of", F.col("pos")))
             .drop("pos"))

@@ -22,7 +22,8 @@ def whole_runs(inp: Inputs, daily: DataFrame, current: DataFrame, as_of=AS_OF, h
                lag_offset=LAG_OFFSET, **extra) -> DataFrame:
     """Runs of one setting for every series with history before ``as_of`` or a plan for it."""
     series = candidate_series(daily, current, inp.as_of_dates([as_of]))
-    return runs_for(series, as_of, horizon, lag_offset, **extra)
+    # Runs feed several joins of the readiness checks; write them once.
+    return runs_for(series, as_of, horizon, lag_offset, **extra).checkpoint()
 
 
 def readiness_rows(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon=HORIZON,

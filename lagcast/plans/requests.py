@@ -38,7 +38,7 @@ def request_forecasts(inp: Inputs, pending: DataFrame, daily: DataFrame, current
 
     Requests asking for the same forecast share one computation.
     """
-    runs = request_runs(pending, daily, current).select(*RUN_KEYS)
+    runs = request_runs(pending, daily, current).select(*RUN_KEYS).checkpoint()
     setting = [SERIES, "as_of", "horizon", "lag_offset", "model_id"]
     out = None
     tree_runs = runs.where(F.col("forecaster") == "tree")

@@ -21,7 +21,7 @@ def weekly_forecasts(inp: Inputs, daily: DataFrame, plans: DataFrame, dates, hor
     as_of = inp.as_of_dates(list(dates))
     series = candidate_series(daily, plans, as_of)
     runs = (runs_for(series.select(SERIES).distinct(), dates[0], horizon, lag_offset, model_id=model_id)
-            .drop("as_of").join(series, SERIES))
+            .drop("as_of").join(series, SERIES).checkpoint())
     return forecast_trees(daily, plans, runs, inp.packed_trees([model_id]))
 
 
