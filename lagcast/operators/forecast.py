@@ -8,8 +8,8 @@ with daily history ``y, c`` (revenue, flag as 1.0 / 0.0) of ``T`` rows before
     x = [plan[k], y[t-1-o], c[t-1-o], ..., y[t-30-o], c[t-30-o]]
 
 scores ``y[t] = model(x)`` and appends ``(y[t], plan[k])`` to the history.  With
-``lag_offset`` ``o = 1`` the newest actual is skipped, as the original daily
-job did; ``o = 0`` uses ordinary lags.
+``lag_offset`` ``o = 1`` the newest actual is skipped, the stale-lag
+convention models served by the daily job expect; ``o = 0`` uses ordinary lags.
 
 The recursion is one ``aggregate`` over the plan array of each run row, so
 all runs are forecast in parallel inside ordinary Spark tasks, and the plan
