@@ -100,8 +100,14 @@ def window_complete(window: Column, lag_offset: Column) -> Column:
             & ~F.exists(window, lambda e: e["flag"].isNull()))
 
 
+def segment_windows(segment_daily: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run origin and segment: history rows and trailing window."""
+    return history_state(segment_daily, runs.select(*ORIGIN).distinct(), [*ORIGIN, "segment"])
+
+
 def readiness(daily: DataFrame, current: DataFrame, runs: DataFrame,
-              segment_daily: DataFrame | None = None) -> DataFrame:
+              segment_daily: DataFrame | None = None,
+              windows: DataFrame | None = None) -> DataFrame:
     """Status of every run, checked in order.
 
     ``plan_mismatch`` unless the current plan has exactly steps 1 to horizon
@@ -111,7 +117,8 @@ def readiness(daily: DataFrame, current: DataFrame, runs: DataFrame,
     segmented case) is short or holds a null flag; otherwise ``ok``.
 
     The result is the runs with ``status``, ``history_rows``, ``plan_steps``,
-    the whole-series ``window`` and the step-ordered ``plan``.
+    the whole-series ``window`` and the step-ordered ``plan``.  ``windows``
+    may pass :func:`segment_windows` already built for these runs.
     """
     origins = runs.select(*ORIGIN).distinct()
     hist = history_state(daily, origins)
@@ -125,7 +132,7 @@ def readiness(daily: DataFrame, current: DataFrame, runs: DataFrame,
         too_few = F.col("history_rows") < MIN_HISTORY_ROWS
         incomplete = ~window_complete(F.col("window"), lo)
     else:
-        seg = history_state(segment_daily, origins, [*ORIGIN, "segment"])
+        seg = windows if windows is not None else segment_windows(segment_daily, runs)
         complete = (seg.where(window_complete(F.col("window"), lo) & F.col("segment").isin(SEGMENTS))
                     .groupBy(*ORIGIN).agg(F.count("*").alias("complete_segments")))
         out = out.join(complete, ORIGIN, "left")
@@ -224,10 +231,11 @@ def tree_predictor(slot, dslot, depth: int | None = None) -> Column:
     return bind(x, lambda xv: walk_trees(lambda f: F.get(xv, f), depth))
 
 
-def segment_state(segment_daily: DataFrame, ready: DataFrame, networks: DataFrame) -> DataFrame:
+def segment_state(segment_daily: DataFrame, ready: DataFrame, networks: DataFrame,
+                  windows: DataFrame | None = None) -> DataFrame:
     """One state row per ready run and segment, with that segment's network attached."""
-    origins = ready.select(*ORIGIN).distinct()
-    seg = history_state(segment_daily, origins, [*ORIGIN, "segment"]).drop("history_rows")
+    seg = windows if windows is not None else segment_windows(segment_daily, ready)
+    seg = seg.drop("history_rows")
     return (ready.drop("window").join(seg, ORIGIN)
             .join(F.broadcast(networks), F.col("segment") == F.col("model_id"))
             .transform(window_state))
@@ -240,9 +248,10 @@ def forecast_segments(daily: DataFrame, segment_daily: DataFrame, current: DataF
     ``networks`` is the packed network table (:func:`lagcast.sources.models.pack_networks`).
     """
     keys = keys or list(runs.columns)
-    ready = (readiness(daily, current, runs, segment_daily)
+    windows = segment_windows(segment_daily, runs)
+    ready = (readiness(daily, current, runs, segment_daily, windows)
              .where(F.col("status") == "ok"))
-    state = segment_state(segment_daily, ready, networks)
+    state = segment_state(segment_daily, ready, networks, windows)
 
     def predict(slot, dslot):
         x = F.array(*[slot(j) for j in range(2 * N_LAGS + 1)])
