@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lagcast import SERIES
 from lagcast.operators.forecast import candidate_series, forecast_trees, runs_for
 from lagcast.operators.scoring import error_summary
-from lagcast.plans.inputs import HORIZON, LAG_OFFSET, MODEL, WEEKLY_AS_OF, Inputs
+from lagcast.plans.forecasts import forecast_total
+from lagcast.plans.inputs import AS_OF, HORIZON, LAG_OFFSET, MODEL, WEEKLY_AS_OF, Inputs
 from lagcast.session import new_run_dir
 from lagcast.sources.outbox import write_partitions
 
@@ -78,3 +79,23 @@ def backtest_accuracy(spark: SparkSession, data_dir: str, **settings) -> DataFra
     """Backtest errors per series and step: how accuracy decays with the horizon."""
     bt = forecast_backtest(spark, data_dir, **settings).where(F.col("actual").isNotNull())
     return error_summary(bt, [SERIES, "step"], actual="actual", predicted="forecast")
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, as_of=AS_OF, low: float = 0.1,
+                       high: float = 0.9, accuracy: int = 10_000) -> DataFrame:
+    """Empirical prediction bands for the current forecast.
+
+    Per series and step, the ``low`` and ``high`` quantiles of the backtest
+    errors (actual minus forecast, over the weekly origins with an actual)
+    are added to the forecast of that step, giving ``lower`` and ``upper``
+    for the report chart.  Steps without backtest errors are left out.
+    """
+    errors = (forecast_backtest(spark, data_dir).where(F.col("actual").isNotNull())
+              .groupBy(SERIES, "step")
+              .agg(F.percentile_approx(F.col("actual") - F.col("forecast"), [low, high], accuracy)
+                   .alias("q"), F.count("*").alias("n_errors")))
+    fc = forecast_total(spark, data_dir, as_of)
+    return (fc.join(errors, [SERIES, "step"])
+            .select(SERIES, "step", "forecast_date", "forecast",
+                    (F.col("forecast") + F.col("q")[0]).alias("lower"),
+                    (F.col("forecast") + F.col("q")[1]).alias("upper"), "n_errors"))

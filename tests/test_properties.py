@@ -77,3 +77,11 @@ def test_segments_add_up_to_the_total(spark):
     total = forecasts.forecast_segmented(spark, d)
     rows = parts.join(total, ["series_id", "step"]).collect()
     assert rows and all(abs(r.s - r.forecast) <= 1e-6 * max(1.0, abs(r.forecast)) for r in rows)
+
+
+def test_forecast_intervals_bracket_a_band(spark):
+    from lagcast.plans.snapshots import forecast_intervals
+    rows = forecast_intervals(spark, folder("sf0.01")).collect()
+    assert rows and all(r.lower <= r.upper and r.n_errors >= 1 for r in rows)
+    steps = {(r.series_id, r.step) for r in rows}
+    assert len(steps) == len(rows)
