@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lagcast.llm.components import components
 from lagcast.llm.prefilter import only_listed
 from lagcast.llm.store import documents, saved
-from lagcast.llm.text import LOWER, NON_SPACE, SLICE_BYTES, cut_words, flat, prefix_sums, range_hash, run_hash, text_slices
+from lagcast.llm.text import LOWER, NON_SPACE, cut_words, flat, prefix_sums, range_hash, run_hash, text_slices
 
 #: Words in an n-gram and the least similarity in percent.
 WIDTH = 5
@@ -71,7 +71,7 @@ def list_lengths(docs: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << LENGTH_BITS, np.int64)
-        for part in text_slices(batches, limit=4 * SLICE_BYTES):
+        for part in text_slices(batches):
             total += np.bincount(_slot(ngram_sets(part.column("text"), width)[0]), minlength=len(total))
         if total.any():
             parts = [total[k: k + chunk].astype(np.uint32).tobytes() for k in range(0, len(total), chunk)]

@@ -29,7 +29,7 @@ END_ID = 2
 #: Ids in a segment; a longer document has a segment of its own.
 SEGMENT = 4_000_000
 #: Distinct pieces of text whose ids a worker remembers.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 _BYTES = np.arange(256)
 _BLANK = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
@@ -124,7 +124,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = END_
                  pa.array([lengths.tolist()], pa.list_(pa.int64())), pa.array([idcoder.encode(ids)], pa.binary())],
                 ["shard", "segment", "n_ids", "doc_ids", "lengths", "ids"])
 
-        for part in text_slices(batches, limit=4 * SLICE_BYTES):
+        for part in text_slices(batches, limit=2 * SLICE_BYTES):
             shard = part.column("shard")[0].as_py()
             ids, lengths = encoder.encode(part.column("text"), end_id)
             held.append((ids, lengths, np.array(part.column("doc_id").to_pylist(), object)))
