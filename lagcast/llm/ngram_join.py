@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagcast.llm.components import components
-from lagcast.llm.prefilter import only_listed
+from lagcast.llm.prefilter import marked
 from lagcast.llm.store import documents, saved
 from lagcast.llm.text import LOWER, NON_SPACE, cut_words, flat, prefix_sums, range_hash, run_hash, text_slices
 
@@ -124,15 +124,17 @@ def confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
     Each set goes to its partner ``a`` once; ``a``'s set is repeated for every ``GROUP``
     partners, so no task depends on how many there are.
     """
+    listed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    rows, keep = marked(docs, listed, "doc_id")
+
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(keep(x) for x in batches):
             grams, bounds = ngram_sets(part.column("text"), width)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array([grams[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
                 ["doc_id", "grams"])
 
-    listed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    known = only_listed(docs, listed, "doc_id").mapInArrow(sets, "doc_id long, grams binary")
+    known = rows.mapInArrow(sets, "doc_id long, grams binary")
     groups = pairs.groupBy("a").agg(F.count("*").alias("n")).select(
         "a", F.floor((F.col("n") - 1) / GROUP).cast("int").alias("last"))
     hubs = groups.select(F.col("a").alias("doc_id"), F.explode(F.sequence(F.lit(0), "last")).alias("part"), "last",
@@ -144,7 +146,7 @@ def confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(0, np.uint64)
-        for part in batches:
+        for part in text_slices(batches, "grams"):
             found = []
             for a, b, raw in zip(*(part.column(c).to_pylist() for c in ("a", "b", "grams"))):
                 grams = np.frombuffer(raw, np.uint64)
