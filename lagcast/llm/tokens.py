@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ END_ID = 2
 #: Ids in a segment; a longer document has a segment of its own.
 SEGMENT = 4_000_000
 #: Distinct pieces of text whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 3_000_000
 
 _BYTES = np.arange(256)
 _BLANK = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
@@ -83,7 +84,7 @@ class TextEncoder:
             pieces = [raw[a:b].decode() for a, b in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())]
             found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
             length = np.fromiter(map(len, found), np.int32, len(found))
-            every = np.fromiter((i for ids in found for i in ids), np.uint32, int(length.sum()))
+            every = np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum()))
             place = np.searchsorted(self.keys, keys[new])
             self.first = np.insert(self.first, place, len(self.ids) + np.cumsum(length) - length)
             self.length = np.insert(self.length, place, length)
