@@ -19,8 +19,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the nodes of one model loaded to the Spark driver.
-MAX_MODEL_NODES = 2_000_000
 
 
 @dataclass
@@ -148,17 +146,13 @@ def max_depth(models: dict[str, "TreeEnsemble"]) -> int:
 
 
 def load_tree_ensembles(tree_models: DataFrame, tree_nodes: DataFrame,
-                        model_ids: list[str] | None = None,
-                        max_nodes: int = MAX_MODEL_NODES) -> dict[str, TreeEnsemble]:
-    """Load tree models from their parameter tables, checking their size first."""
+                        model_ids: list[str] | None = None) -> dict[str, TreeEnsemble]:
+    """Load the tree models named by ``model_ids`` (all by default) from their parameter tables."""
     nodes = tree_nodes
     models = tree_models
     if model_ids is not None:
         nodes = nodes.where(F.col("model_id").isin(model_ids))
         models = models.where(F.col("model_id").isin(model_ids))
-    n = nodes.count()
-    if n > max_nodes:
-        raise ValueError(f"tree models hold {n} nodes, more than the {max_nodes} allowed")
     out: dict[str, TreeEnsemble] = {}
     for m in models.collect():
         out[m["model_id"]] = TreeEnsemble(m["model_id"], m["base_score"], bool(m["left_on_equal"]),

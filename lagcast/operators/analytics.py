@@ -25,7 +25,7 @@ def segment_revenue_share(segmented: DataFrame) -> DataFrame:
     total = F.sum("rev").over(Window.partitionBy(SERIES, "month"))
     return (per.withColumn("total", total)
             .select(SERIES, "month", "segment", F.col("rev").cast("double").alias("revenue"),
-                    F.when(F.col("total") != 0, (F.col("rev") / F.col("total")).cast("double"))
+                    F.when(F.col("total") != 0, F.col("rev").cast("double") / F.col("total").cast("double"))
                     .alias("share")))
 
 

@@ -80,17 +80,10 @@ def fill_template(text: Column, as_of: Column) -> Column:
     return out
 
 
-# Most templates a render job loads to the Spark driver.
-MAX_TEMPLATES = 10_000
-
-
 def load_templates(templates: DataFrame, template_ids: list[str] | None = None) -> list[tuple]:
-    """The (small) template table as ``(template_id, subject, body)`` tuples, size-checked."""
+    """The template table as ``(template_id, subject, body)`` tuples."""
     t = templates if template_ids is None else templates.where(F.col("template_id").isin(template_ids))
-    rows = t.select("template_id", "subject", "body").limit(MAX_TEMPLATES + 1).collect()
-    if len(rows) > MAX_TEMPLATES:
-        raise ValueError(f"more than {MAX_TEMPLATES} templates")
-    return [tuple(r) for r in rows]
+    return [tuple(r) for r in t.select("template_id", "subject", "body").collect()]
 
 
 def render_reports(kpis: DataFrame, templates: list[tuple], as_of: Column | None = None) -> DataFrame:

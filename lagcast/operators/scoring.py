@@ -2,28 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lagcast import N_FEATURES, SERIES
-from lagcast.functions.networks import predict_revenue
 from lagcast.functions.trees import PackedTrees, walk_trees
+from lagcast.session import fold_partitions
 
 
 def score_trees(features: DataFrame, models: PackedTrees, model_id: str) -> DataFrame:
-    """Add ``prediction``: the packed tree model ``model_id`` applied to ``features``."""
-    return (features.withColumn("model_id", F.lit(model_id))
+    """Add ``prediction``: the packed tree model ``model_id`` applied to ``features``.
+
+    Rows are spread over the cluster first: they are few bytes but much work.
+    """
+    return (features.repartition(fold_partitions(features.sparkSession)).withColumn("model_id", F.lit(model_id))
             .join(F.broadcast(models.table), "model_id")
             .withColumn("prediction", walk_trees(lambda f: F.get(F.col("features"), f), models.depth))
             .drop(*models.table.columns))
 
 
+ACTIVATIONS = {"sigmoid": lambda z: 1 / (1 + np.exp(-z)), "tanh": np.tanh,
+               "relu": lambda z: np.maximum(z, 0), "linear": lambda z: z}
+
+
+def dense_layer(x: np.ndarray, rows: list) -> np.ndarray:
+    """Outputs of one gate or head for all rows of ``x``; an unknown activation gives NaN."""
+    z = x @ np.array([r["weights"] for r in rows]).T + np.array([r["bias"] for r in rows])
+    out = np.full_like(z, np.nan)
+    for name in {r["activation"] for r in rows} & set(ACTIVATIONS):
+        own = [k for k, r in enumerate(rows) if r["activation"] == name]
+        out[:, own] = ACTIVATIONS[name](z[:, own])
+    return out
+
+
 def score_networks(features: DataFrame, networks: DataFrame) -> DataFrame:
     """Add ``prediction`` in revenue units: each row's segment network applied to
-    its scaled ``features``; rows of segments without a network are left out."""
-    return (features.join(F.broadcast(networks), F.col("segment") == F.col("model_id"))
-            .withColumn("prediction", predict_revenue(F.col("features")))
-            .drop(*networks.columns))
+    its scaled ``features``; rows of segments without a network are left out.
+
+    Each Arrow batch is scored with a few matrix products per segment.
+    """
+    models = {r["model_id"]: r.asDict() for r in networks.collect()}  # one row per segment
+
+    def predict(model: dict, x: np.ndarray) -> np.ndarray:
+        scaled = (x - np.array(model["m_x_center"])) / np.array(model["m_x_scale"])
+        i, g, o = (dense_layer(scaled, model[f"m_{gate}_rows"]) for gate in "igo")
+        return dense_layer(o * np.tanh(i * g), [model["m_head"]])[:, 0] * model["m_y_scale"] + model["m_y_center"]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            segment = np.array(batch.column("segment").to_pylist(), object)
+            out = np.full(batch.num_rows, np.nan)
+            x = np.array(batch.column("features").to_pylist(), float)
+            for name, model in models.items():
+                own = np.flatnonzero(segment == name)
+                if len(own):
+                    out[own] = predict(model, x[own])
+            yield batch.append_column("prediction", pa.array(out, from_pandas=True))
+
+    known = features.where(F.col("segment").isin(list(models)))
+    schema = T.StructType([*known.schema.fields, T.StructField("prediction", T.DoubleType())])
+    return known.repartition(fold_partitions(features.sparkSession)).mapInArrow(run, schema)
 
 
 def fit_scalers(features: DataFrame, n_features: int = N_FEATURES) -> DataFrame:

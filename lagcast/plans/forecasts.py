@@ -188,11 +188,12 @@ def sum_segment_forecasts(spark: SparkSession, data_dir: str, as_of=AS_OF, horiz
         SERIES, "step", "forecast")
 
 
-def _first_segment_rows(inp: Inputs, as_of, horizon, lag_offset) -> DataFrame:
+def _first_segment_rows(inp: Inputs, as_of, horizon, lag_offset, models: DataFrame) -> DataFrame:
+    """First feature rows of the ready series' segments that have a row in ``models``, scaled."""
     daily, current, runs = segmented_runs(inp, as_of, horizon, lag_offset)
     seg = inp.segment_daily()
     ready = readiness(daily, current, runs, seg).where(F.col("status") == "ok")
-    state = segment_state(seg, ready, inp.networks())
+    state = segment_state(seg, ready, models)
     x = first_features(lag_offset)
     return state.withColumn("features", x).withColumn(
         "scaled", scale(F.col("features"), F.col("m_x_center"), F.col("m_x_scale")))
@@ -201,14 +202,18 @@ def _first_segment_rows(inp: Inputs, as_of, horizon, lag_offset) -> DataFrame:
 def scale_features(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon=HORIZON,
                    lag_offset=LAG_OFFSET) -> DataFrame:
     """Each ready series' first segment feature rows, scaled with the segment's scaler."""
-    return _first_segment_rows(Inputs(spark, data_dir, segments=True), as_of, horizon, lag_offset).select(
+    inp = Inputs(spark, data_dir, segments=True)
+    scalers = inp.table("scalers").select("model_id", F.col("x_center").alias("m_x_center"),
+                                          F.col("x_scale").alias("m_x_scale"))
+    return _first_segment_rows(inp, as_of, horizon, lag_offset, scalers).select(
         SERIES, "segment", "features", "scaled")
 
 
 def unscale_predictions(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon=HORIZON,
                         lag_offset=LAG_OFFSET) -> DataFrame:
     """Each segment network's first-step output, raw and back in revenue units."""
-    rows = _first_segment_rows(Inputs(spark, data_dir, segments=True), as_of, horizon, lag_offset)
+    inp = Inputs(spark, data_dir, segments=True)
+    rows = _first_segment_rows(inp, as_of, horizon, lag_offset, inp.networks())
     raw = network_output(F.col("scaled"), F.col("m_i_rows"), F.col("m_g_rows"), F.col("m_o_rows"),
                          F.col("m_head"))
     return (rows.withColumn("raw", raw)

@@ -128,13 +128,13 @@ def run_daily_report(spark: SparkSession, data_dir: str, out_dir: str, as_of=AS_
     ready = readiness(daily, current, runs, seg)
     write_partitions(ready.select(SERIES, "status", "history_rows",
                                   F.coalesce("plan_steps", F.lit(0)).alias("plan_steps"), "as_of"),
-                     f"{out_dir}/status")
+                     f"{out_dir}/status", covers=[str(as_of)])
     if forecaster == "tree":
         fc = forecast_trees(daily, current, runs, inp.packed_trees([model_id]), ready=ready)
     else:
         fc = segmented_forecasts(daily, seg, current, runs.drop("model_id"), inp.networks())
     kpis = kpi_rows(inp, fc, daily, KEYS, baseline)
-    write_outbox(outbox_rows(inp, kpis, template), f"{out_dir}/outbox")
+    write_outbox(outbox_rows(inp, kpis, template), f"{out_dir}/outbox", [str(as_of)])
     day = F.lit(as_of).cast("date")
     return (read_outbox(spark, f"{out_dir}/outbox").where(F.col("as_of") == day)
             .select(*rp.OUTBOX_COLUMNS))

@@ -61,7 +61,7 @@ def request_forecasts(inp: Inputs, pending: DataFrame, daily: DataFrame, current
 
 
 def _pending(inp: Inputs, out_dir: str) -> DataFrame:
-    done = commit_log.committed(inp.spark, out_dir, STATUS_SCHEMA).select("request_id")
+    done = commit_log.committed(inp.spark, out_dir, STATUS_SCHEMA).where("status <> 'not ready'").select("request_id")
     status = request_status(inp.table("run_requests"), inp.table("tree_models"))
     return status.join(done, "request_id", "left_anti")
 
@@ -96,7 +96,9 @@ def serve_run_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def request_status_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return commit_log.committed(spark, out_dir, STATUS_SCHEMA).drop("batch")
+    """The latest status of every request; one that was not ready may have been served since."""
+    return (commit_log.committed(spark, out_dir, STATUS_SCHEMA).groupBy("request_id")
+            .agg(F.max_by("status", "batch").alias("status")))
 
 
 def backfill(spark: SparkSession, data_dir: str, out_dir: str, template: str = TEMPLATE) -> int:

@@ -35,7 +35,8 @@ def forecast_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None =
     inp = Inputs(spark, data_dir)
     daily = inp.daily()
     fc = weekly_forecasts(inp, daily, inp.plans(), dates, horizon, lag_offset, model_id)
-    write_partitions(fc.select(SERIES, "step", "forecast_date", "forecast", "as_of"), out_dir)
+    write_partitions(fc.select(SERIES, "step", "forecast_date", "forecast", "as_of"), out_dir,
+                     covers=[str(d) for d in dates])
     return (spark.read.schema("series_id string, step int, forecast_date date, forecast double, "
                               "as_of date").parquet(out_dir)
             .where(F.col("as_of").isin([F.lit(d).cast("date") for d in dates]))

@@ -15,9 +15,6 @@ from lagcast import N_FEATURES
 NODE_FIELDS = ["tree_id", "node_id", "feature", "threshold", "left_id", "right_id", "value"]
 LAYER_FIELDS = ["layer", "gate", "unit", "weights", "bias", "activation"]
 
-# Upper bound on the weight rows packed into broadcast network models.
-MAX_NETWORK_ROWS = 1_000_000
-
 
 def _zero_scale_as_one(x_scale: str = "x_scale"):
     return F.transform(x_scale, lambda v: F.when(v == 0, F.lit(1.0)).otherwise(v))
@@ -50,8 +47,7 @@ def scan_model_tables(tree_models: DataFrame, tree_nodes: DataFrame,
     return trees.unionByName(nets)
 
 
-def pack_networks(network_weights: DataFrame, scalers: DataFrame, prefix: str = "m_",
-                  max_rows: int = MAX_NETWORK_ROWS) -> DataFrame:
+def pack_networks(network_weights: DataFrame, scalers: DataFrame, prefix: str = "m_") -> DataFrame:
     """One row per network model with gate rows split out, ready to broadcast.
 
     Columns: ``model_id`` and, prefixed with ``prefix``: ``i_rows``, ``g_rows``,
@@ -59,9 +55,6 @@ def pack_networks(network_weights: DataFrame, scalers: DataFrame, prefix: str =
     ``x_center``, ``x_scale`` (zeros stored as 1), ``y_center``, ``y_scale``.
     Models without a scaler are left out, as they cannot be served.
     """
-    n = network_weights.count()
-    if n > max_rows:
-        raise ValueError(f"network tables hold {n} rows, more than the {max_rows} allowed")
     layers = (network_weights.dropDuplicates(["model_id", "layer", "gate", "unit"])
               .groupBy("model_id")
               .agg(F.sort_array(F.collect_list(F.struct(*LAYER_FIELDS))).alias("layers")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,18 +21,25 @@ OUTBOX_SCHEMA = T.StructType([
 ])
 
 
-def write_partitions(df: DataFrame, path: str, partition: str = "as_of") -> None:
-    """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds.
+def write_partitions(df: DataFrame, path: str, partition: str = "as_of", covers: Iterable[str] = ()) -> None:
+    """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds or ``covers``.
 
-    Rerunning a day therefore replaces that day and leaves every other day as it was.
+    Rerunning a day therefore replaces that day, also when it has no rows any more, and
+    leaves every other day as it was.
     """
+    for value in covers:
+        df.sparkSession.createDataFrame([], df.drop(partition).schema).write.mode("overwrite").parquet(
+            f"{path}/{partition}={value}")
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
-def write_outbox(rows: DataFrame, path: str) -> None:
-    """Write outbox rows (one per message) below ``path``, one folder per as-of date."""
-    write_partitions(rows.select(*[f.name for f in OUTBOX_SCHEMA.fields]), path)
+def write_outbox(rows: DataFrame, path: str, days: Iterable[str] = ()) -> None:
+    """Write outbox rows (one per message) below ``path``, one folder per as-of date.
+
+    ``days`` are replaced even if there are no rows for them.
+    """
+    write_partitions(rows.select(*[f.name for f in OUTBOX_SCHEMA.fields]), path, covers=days)
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:

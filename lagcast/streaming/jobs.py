@@ -27,8 +27,9 @@ SEEN_SCHEMA = T.StructType([*RUN_REQUESTS.fields, T.StructField("batch", T.LongT
 
 
 def file_stream(spark: SparkSession, folder: str, schema, pattern: str, files_per_batch: int = 1):
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    """Stream of the tables in ``folder`` whose names match ``pattern``, be they files or folders of part files."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{folder.rstrip('/')}/{pattern}"))
 
 
 def live_daily_revenue(facts_stream: DataFrame) -> DataFrame:
