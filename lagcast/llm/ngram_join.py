@@ -2,10 +2,10 @@
 
 The join is a T-occurrence search: a document can only be linked to those that
 occur in at least T of its n-grams' inverted lists.  As in DivideSkip, a
-document's lists are divided by length.  Only the short ones are merged, just
-as many as every partner must occur in at least once; the long lists, which
-frequent passages fill, are never read but probed for the candidates by binary
-search.
+document's lists are divided by length.  Only the short ones are merged, in the
+sorted shuffle, and a candidate must occur in as many of them as the long ones
+leave open; the long lists, which frequent passages fill, are never read but
+probed for the candidates by binary search.
 
 Large groups of copies must not become all their pairs.  Equal n-gram sets form one
 class first.  Then each short list links its members to its smallest one, and
@@ -184,11 +184,14 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         linkable.join(classes.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
         .select("doc_id", "n", F.explode("lists").alias("gram")), "ngram_join")
     near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    # What two sets share beyond their short lists lies in the long lists of one of them, at most T - 1 of these.
+    least = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent)) - F.ceil(F.greatest("n", "m") * percent / 100) + 1
 
     heads = postings.groupBy("gram").agg(F.min(F.struct("doc_id", "n")).alias("head"), F.count("*").alias("length"))
     heads = heads.where("length > 1").select("gram", F.col("head.doc_id").alias("a"), F.col("head.n").alias("m"))
     stars = saved(postings.join(heads, "gram").where(near & (F.col("doc_id") > F.col("a")))
-                  .select("a", F.col("doc_id").alias("b")).distinct(), "ngram_join")
+                  .groupBy("a", F.col("doc_id").alias("b"), "n", "m").agg(F.count("*").alias("common"))
+                  .where(F.col("common") >= least).select("a", "b"), "ngram_join")
     links = saved(confirmed(docs, stars, width, percent), "ngram_join")
     groups = components(links)
 
@@ -198,7 +201,8 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     open_lists = saved(grouped.join(mixed.where("low < high").select("gram"), "gram", "left_semi"), "ngram_join")
     other = open_lists.select("gram", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
     rest = saved(open_lists.join(other, "gram").where(near & (F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("other")))
-                 .select(F.col("doc_id").alias("a"), "b").distinct()
+                 .groupBy(F.col("doc_id").alias("a"), "b", "n", "m").agg(F.count("*").alias("common"))
+                 .where(F.col("common") >= least).select("a", "b")
                  .join(stars, ["a", "b"], "left_anti"), "ngram_join")
     every = links.unionByName(confirmed(docs, rest, width, percent)).unionByName(copies)
     final = components(every)
