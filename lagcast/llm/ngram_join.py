@@ -185,13 +185,14 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         .select("doc_id", "n", F.explode("lists").alias("gram")), "ngram_join")
     near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     # What two sets share beyond their short lists lies in the long lists of one of them, at most T - 1 of these.
+    # A list's smallest member sees only the lists it heads, so a quarter is enough to try it.
     least = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent)) - F.ceil(F.greatest("n", "m") * percent / 100) + 1
 
     heads = postings.groupBy("gram").agg(F.min(F.struct("doc_id", "n")).alias("head"), F.count("*").alias("length"))
     heads = heads.where("length > 1").select("gram", F.col("head.doc_id").alias("a"), F.col("head.n").alias("m"))
     stars = saved(postings.join(heads, "gram").where(near & (F.col("doc_id") > F.col("a")))
                   .groupBy("a", F.col("doc_id").alias("b"), "n", "m").agg(F.count("*").alias("common"))
-                  .where(F.col("common") >= least).select("a", "b"), "ngram_join")
+                  .where(F.col("common") * 4 >= least).select("a", "b"), "ngram_join")
     links = saved(confirmed(docs, stars, width, percent), "ngram_join")
     groups = components(links)
 
