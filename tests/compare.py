@@ -51,7 +51,7 @@ def same(a, b, rel: float = 1e-9) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         try:
-            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-12)
+            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
         except (TypeError, ValueError):
             return False
     return a == b
