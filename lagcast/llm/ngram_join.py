@@ -91,10 +91,11 @@ def list_lengths(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def short_lists(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` (size of the set), ``digest`` of the set and ``lists``, its shortest inverted lists.
+    """``doc_id``, ``n`` (size of the set), ``own``, ``digest`` of the set and ``lists``, its shortest inverted lists.
 
     A partner shares at least T = ceil(percent / 100 * n) n-grams, so it misses n - T lists at
-    most and occurs in one of any n - T + 1.
+    most and occurs in one of any n - T + 1.  ``lists`` goes from short to long, in an order that
+    is the same for all documents; ``own`` counts n-grams that no other document has.
     """
     lengths = docs.sparkSession.sparkContext.broadcast(list_lengths(docs, width))
 
@@ -103,19 +104,20 @@ def short_lists(docs: DataFrame, width: int, percent: int) -> DataFrame:
             grams, bounds = ngram_sets(part.column("text"), width)
             longest_last = (np.minimum(lengths.value[_slot(grams)], (1 << 24) - 1).astype(np.uint64) << np.uint64(40)
                             | grams & np.uint64((1 << 40) - 1))
-            digests, lists = [], []
+            digests, lists, own = [], [], []
             for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
                 digests.append(hashlib.blake2b(grams[a:b].tobytes(), digest_size=16).digest())
                 take = (b - a) - (percent * (b - a) + 99) // 100 + 1 if b > a else 0
-                order = np.argpartition(longest_last[a:b], take - 1)[:take] if take else np.zeros(0, np.int64)
+                order = np.argsort(longest_last[a:b], kind="stable")[:take]
                 lists.append(grams[a:b][order].view(np.int64))
+                own.append(int((longest_last[a:b] < np.uint64(2 << 40)).sum()))
             at = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(at, pa.array(np.concatenate([np.zeros(0, np.int64), *lists])))],
-                ["doc_id", "n", "digest", "lists"])
+                [part.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), pa.array(own, pa.int64()),
+                 pa.array(digests, pa.binary()), pa.ListArray.from_arrays(at, pa.array(np.concatenate([np.zeros(0, np.int64), *lists])))],
+                ["doc_id", "n", "own", "digest", "lists"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, digest binary, lists array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, own long, digest binary, lists array<long>")
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -182,28 +184,34 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     postings = saved(
         linkable.join(classes.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-        .select("doc_id", "n", F.explode("lists").alias("gram")), "ngram_join")
+        .select("doc_id", "n", "own", F.posexplode("lists").alias("before", "gram"))
+        # If this is the first n-gram shared with a partner, they share n - before at most, so the partner is no larger than:
+        .select("doc_id", "n", "own", "gram",
+                F.floor((F.col("n") - F.col("before")) * (100 + percent) / percent + 1e-6).alias("both"))
+        .select("doc_id", "n", "own", "gram", (F.col("both") - F.col("n")).alias("largest")), "ngram_join")
     near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     # What two sets share beyond their short lists lies in the long lists of one of them, at most T - 1 of these.
     # A list's smallest member sees only the lists it heads, so a quarter is enough to try it.
     least = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent)) - F.ceil(F.greatest("n", "m") * percent / 100) + 1
 
-    heads = postings.groupBy("gram").agg(F.min(F.struct("doc_id", "n")).alias("head"), F.count("*").alias("length"))
+    heads = postings.groupBy("gram").agg(F.min(F.struct((F.col("own") / F.col("n")).alias("apart"), "doc_id", "n")).alias("head"), F.count("*").alias("length"))
     heads = heads.where("length > 1").select("gram", F.col("head.doc_id").alias("a"), F.col("head.n").alias("m"))
-    stars = saved(postings.join(heads, "gram").where(near & (F.col("doc_id") > F.col("a")))
-                  .groupBy("a", F.col("doc_id").alias("b"), "n", "m").agg(F.count("*").alias("common"))
+    stars = saved(postings.join(heads, "gram").where(near & (F.col("doc_id") != F.col("a")))
+                  .groupBy(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"), "n", "m").agg(F.count("*").alias("common"))
                   .where(F.col("common") * 4 >= least).select("a", "b"), "ngram_join")
     links = saved(confirmed(docs, stars, width, percent), "ngram_join")
     groups = components(links)
 
     grouped = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+        "gram", "doc_id", "n", "largest", F.coalesce("component", "doc_id").alias("component"))
     mixed = grouped.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_lists = saved(grouped.join(mixed.where("low < high").select("gram"), "gram", "left_semi"), "ngram_join")
-    other = open_lists.select("gram", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = saved(open_lists.join(other, "gram").where(near & (F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("other")))
-                 .groupBy(F.col("doc_id").alias("a"), "b", "n", "m").agg(F.count("*").alias("common"))
-                 .where(F.col("common") >= least).select("a", "b")
+    other = open_lists.select("gram", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("largest").alias("most"), F.col("component").alias("other"))
+    # Each pair is made from its smaller set; one whose n-grams before this list are too many has no larger partner here.
+    larger = (F.col("n") < F.col("m")) | (F.col("n") == F.col("m")) & (F.col("doc_id") < F.col("b"))
+    fits = larger & (F.col("m") <= F.col("largest")) & (F.col("n") <= F.col("most"))
+    rest = saved(open_lists.where("largest >= n").join(other, "gram").where(fits & (F.col("component") != F.col("other")))
+                 .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
                  .join(stars, ["a", "b"], "left_anti"), "ngram_join")
     every = links.unionByName(confirmed(docs, rest, width, percent)).unionByName(copies)
     final = components(every)
