@@ -210,9 +210,15 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     # Each pair is made from its smaller set; one whose n-grams before this list are too many has no larger partner here.
     larger = (F.col("n") < F.col("m")) | (F.col("n") == F.col("m")) & (F.col("doc_id") < F.col("b"))
     fits = larger & (F.col("m") <= F.col("largest")) & (F.col("n") <= F.col("most"))
-    rest = saved(open_lists.where("largest >= n").join(other, "gram").where(fits & (F.col("component") != F.col("other")))
-                 .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-                 .join(stars, ["a", "b"], "left_anti"), "ngram_join")
+    maybe = saved(open_lists.where("largest >= n").join(other, "gram").where(fits & (F.col("component") != F.col("other")))
+                  .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
+                  .join(stars, ["a", "b"], "left_anti"), "ngram_join")
+    # Before whole sets travel, the short lists alone must hold as many common n-grams as the long ones leave open.
+    one = linkable.select(F.col("doc_id").alias("a"), "n", F.col("lists").alias("own_lists"))
+    two = linkable.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("lists").alias("other_lists"))
+    rest = saved(maybe.join(one, "a").join(two, "b")
+                 .where(F.size(F.array_intersect("own_lists", "other_lists")) >= least)
+                 .select("a", "b").distinct(), "ngram_join")
     every = links.unionByName(confirmed(docs, rest, width, percent)).unionByName(copies)
     final = components(every)
     return (sets.join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")
