@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagcast.llm.components import components
-from lagcast.llm.prefilter import marked
+from lagcast.llm.prefilter import marked, only_listed
 from lagcast.llm.store import documents, saved
 from lagcast.llm.text import LOWER, NON_SPACE, cut_words, flat, prefix_sums, range_hash, run_hash, text_slices
 
@@ -196,13 +196,15 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
 
     heads = postings.groupBy("gram").agg(F.min(F.struct((F.col("own") / F.col("n")).alias("apart"), "doc_id", "n")).alias("head"), F.count("*").alias("length"))
     heads = heads.where("length > 1").select("gram", F.col("head.doc_id").alias("a"), F.col("head.n").alias("m"))
-    stars = saved(postings.join(heads, "gram").where(near & (F.col("doc_id") != F.col("a")))
+    # Most lists have one member; only the others are needed from here on.
+    shared = saved(postings.join(heads, "gram").select("gram", "doc_id", "n", "largest", "a", "m"), "ngram_join")
+    stars = saved(shared.where(near & (F.col("doc_id") != F.col("a")))
                   .groupBy(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"), "n", "m").agg(F.count("*").alias("common"))
                   .where(F.col("common") * 4 >= least).select("a", "b"), "ngram_join")
     links = saved(confirmed(docs, stars, width, percent), "ngram_join")
     groups = components(links)
 
-    grouped = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    grouped = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "gram", "doc_id", "n", "largest", F.coalesce("component", "doc_id").alias("component"))
     mixed = grouped.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_lists = saved(grouped.join(mixed.where("low < high").select("gram"), "gram", "left_semi"), "ngram_join")
@@ -214,8 +216,10 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
                   .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
                   .join(stars, ["a", "b"], "left_anti"), "ngram_join")
     # Before whole sets travel, the short lists alone must hold as many common n-grams as the long ones leave open.
-    one = linkable.select(F.col("doc_id").alias("a"), "n", F.col("lists").alias("own_lists"))
-    two = linkable.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("lists").alias("other_lists"))
+    asked = saved(only_listed(linkable.select("doc_id", "n", "lists"),
+                              maybe.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id"), "ngram_join")
+    one = asked.select(F.col("doc_id").alias("a"), "n", F.col("lists").alias("own_lists"))
+    two = asked.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("lists").alias("other_lists"))
     rest = saved(maybe.join(one, "a").join(two, "b")
                  .where(F.size(F.array_intersect("own_lists", "other_lists")) >= least)
                  .select("a", "b").distinct(), "ngram_join")
