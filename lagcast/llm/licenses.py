@@ -96,8 +96,8 @@ def postfix(expression: str) -> list[str]:
         else:
             out.append(token)
             operand_next = False
-    if operand_next and waiting and waiting[-1] != "(":
-        waiting.pop()  # an operator without its right side
+    while operand_next and waiting and waiting.pop() == "(":
+        pass  # brackets without content go, and the operator before them, which has no right side
     return out + [t for t in reversed(waiting) if t != "("]
 
 

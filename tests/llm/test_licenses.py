@@ -29,7 +29,8 @@ def test_operators_bind_with_and_or_in_that_order():
 @pytest.mark.parametrize("expression, labels, level", [
     ("MIT OR GPL-3.0-only", {"mit"}, 0.2), ("MIT AND GPL-3.0-only", {"mit", "gpl-3.0-only"}, 0.7),
     ("GPL-2.0-only WITH Classpath-exception-2.0 */", {"gpl-2.0-only"}, 0.5), ("", set(), 0.0), ("OR )", set(), 0.0),
-    ("(MIT", {"mit"}, 0.2), ("MIT AND", {"mit"}, 0.2), ("Own-1.0", {"own-1.0"}, 0.9)])
+    ("(MIT", {"mit"}, 0.2), ("MIT AND", {"mit"}, 0.2), ("Own-1.0", {"own-1.0"}, 0.9),
+    ("MIT OR (", {"mit"}, 0.2), ("MIT OR ()", {"mit"}, 0.2), ("MIT AND (ISC OR ((", {"mit", "isc"}, 0.2), ("((", set(), 0.0)])
 def test_expressions_evaluate(expression, labels, level):
     found = evaluate(expression)
     assert found[0] == labels and found[1] == pytest.approx(level)
