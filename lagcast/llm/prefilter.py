@@ -16,11 +16,11 @@ _PAGE = 4096  # bytes in one page of Spark's bitmap functions
 
 def marked(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, Callable[[pa.RecordBatch], pa.RecordBatch]]:
     """``rows`` with two more columns, and a function that drops these and most rows not ``listed`` from a batch."""
-    place = F.pmod(F.xxhash64(key), F.lit(1 << BITS))
+    place = F.pmod(F.xxhash64(key), F.lit(1 << BITS)) + 1  # from 1: Spark puts place 0 into a page of its own
     pages = (listed.select(place.alias("place"))
              .groupBy(F.bitmap_bucket_number("place").alias("page"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
-    bits = np.zeros((1 << BITS) // 8 + _PAGE, np.uint8)
+    bits = np.zeros((1 << BITS) // 8, np.uint8)
     for row in pages:
         bits[(row.page - 1) * _PAGE: row.page * _PAGE] = np.frombuffer(row.bits, np.uint8)
     shared, names = rows.sparkSession.sparkContext.broadcast(bits), rows.columns
