@@ -10,7 +10,9 @@ probed for the candidates by binary search.
 Large groups of copies must not become all their pairs.  Equal n-gram sets form one
 class first.  Then each short list links its members to its smallest one, and
 only members that are still in different components afterwards are compared
-with each other.
+with each other.  That settles the components.  All links lie inside them, so they are
+counted there: blocks of a component's classes meet in pairs, and each class
+adds up the sizes of the classes it is linked to.
 """
 
 from __future__ import annotations
@@ -35,6 +37,11 @@ PERCENT = 80
 LENGTH_BITS = 18
 #: Documents compared with one copy of a set.
 GROUP = 500
+#: Classes and n-grams in one block of a component, on average.
+BLOCK = 500
+BLOCK_GRAMS = 1 << 21
+#: Inverted lists counted at a time.
+LISTS = 4096
 
 
 def ngram_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +68,11 @@ def ngram_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[keep], np.concatenate([[0], np.cumsum(keep)])[bounds]
 
 
+def set_digest(grams: np.ndarray) -> bytes:
+    """Digest by which equal sets are recognized."""
+    return hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
+
+
 def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - LENGTH_BITS)).astype(np.int64)
 
@@ -106,7 +118,7 @@ def short_lists(docs: DataFrame, width: int, percent: int) -> DataFrame:
                             | grams & np.uint64((1 << 40) - 1))
             digests, lists, own = [], [], []
             for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
-                digests.append(hashlib.blake2b(grams[a:b].tobytes(), digest_size=16).digest())
+                digests.append(set_digest(grams[a:b]))
                 take = (b - a) - (percent * (b - a) + 99) // 100 + 1 if b > a else 0
                 order = np.argsort(longest_last[a:b], kind="stable")[:take]
                 lists.append(grams[a:b][order].view(np.int64))
@@ -167,19 +179,92 @@ def confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
     return work.mapInArrow(probe, "a long, b long")
 
 
-def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+def linked_copies(sets: list[np.ndarray], copies: np.ndarray, split: int, percent: int) -> np.ndarray:
+    """Sum of ``copies`` over the sets that each of ``sets`` is similar enough to.
+
+    The first ``split`` sets are compared with the others; if it is 0, all are with each other.
+    Occurrences in common inverted lists are counted for all pairs at once, as a matrix product.
+    """
+    left, right = (slice(0, split), slice(split, None)) if split else (slice(None), slice(None))
+    size = np.array([len(x) for x in sets])
+    _, column, length = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = length[column] > 1  # a list with one member is in common with nobody
+    row, column = np.repeat(np.arange(len(sets)), size)[shared], (np.cumsum(length > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(size[left]), len(size[right])))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, LISTS):
+        a, b = np.searchsorted(column, [first, first + LISTS])
+        member = np.zeros((len(sets), int(column[b - 1]) - first + 1), np.float32)
+        member[row[a:b], column[a:b] - first] = 1
+        common += member[left] @ member[right].T
+    linked = 100 * common >= percent * (size[left, None] + size[None, right] - common)
+    if not split:
+        np.fill_diagonal(linked, False)
+    out = np.zeros(len(sets), np.int64)
+    out[left] += linked @ copies[right]
+    if split:
+        out[right] += copies[left] @ linked
+    return out
+
+
+def link_counts(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """``digest`` and ``partners``, the number of documents in other classes that a class is linked to.
+
+    ``classes`` has ``digest``, ``doc_id`` (a member), ``n``, ``copies`` and ``component``.  A
+    component of many classes is cut into blocks, and every two blocks meet in a task.
+    """
+    blocks = classes.groupBy("component").agg(F.count("*").alias("kinds"), F.sum("n").alias("grams")).where("kinds > 1").select(
+        "component", F.floor(F.greatest((F.col("kinds") - 1) / BLOCK, F.col("grams") / BLOCK_GRAMS)).cast("int").alias("last"))
+    members = saved(classes.join(blocks, "component").select(
+        "doc_id", "digest", "copies", "component", "last", F.pmod(F.xxhash64("digest"), F.col("last") + 1).cast("int").alias("block")), "ngram_join")
+    work = (only_listed(docs, members, "doc_id").join(members, "doc_id")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
+            .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "digest", "copies", "text")
+            .repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "block"))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> pa.RecordBatch:
+            digests = list(held)
+            copies, sets = np.array([held[x][1] for x in digests]), [held[x][2] for x in digests]
+            split = sum(held[x][0] == met[1] for x in digests) if met[1] < met[2] else 0
+            partners = (linked_copies(sets, copies, split, percent) if met[1] == met[2] or 0 < split < len(sets)
+                        else np.zeros(len(sets), np.int64))  # one of the two blocks is empty
+            return pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(partners, pa.int64())], ["digest", "partners"])
+
+        met, held = None, {}
+        for part in text_slices(batches):
+            grams, bounds = ngram_sets(part.column("text"), width)
+            keys = zip(*(part.column(c).to_pylist() for c in ("component", "low", "high")))
+            rows = zip(*(part.column(c).to_pylist() for c in ("block", "digest", "copies")))
+            for key, (block, digest, copies), a, b in zip(keys, rows, bounds.tolist(), bounds[1:].tolist()):
+                if key != met and held:
+                    yield counted()
+                    held = {}
+                met = key
+                if set_digest(grams[a:b]) == digest:  # rows that share an id can have other texts
+                    held[digest] = block, copies, grams[a:b].copy()
+        if held:
+            yield counted()
+
+    return work.mapInArrow(count, "digest binary, partners long").groupBy("digest").agg(F.sum("partners").alias("partners"))
+
+
+def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, count_links: bool = True) -> DataFrame:
     """One row per row of ``docs`` with its n-gram count and its group of near duplicates.
 
     Two documents are linked if the Jaccard similarity of their sets of distinct ``width``-word
-    n-grams is ``percent`` / 100 or more.  Returns ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` reachable by links.  Texts without words, null
-    or not, have no n-grams and no links.  Rows without an id have no component; rows that
-    share an id count as one document with the links of all.
+    n-grams is ``percent`` / 100 or more.  Returns ``doc_id``, ``n_shingles``,
+    ``component_id``, the smallest ``doc_id`` reachable by links, and with ``count_links``
+    ``n_links``, the number of other rows that the row is linked to.  Texts without words, null
+    or not, have no n-grams and no links.  Rows without an id have no component and no
+    links; rows that share an id are in one component, reached by the links of all.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = saved(short_lists(docs, width, percent), "ngram_join")
     linkable = sets.where("n > 0 AND doc_id IS NOT NULL")
-    classes = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    classes = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("size"), F.count("*").alias("copies"))
     copies = linkable.join(classes, "digest").where("doc_id > first_id").select(
         F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     postings = saved(
@@ -224,9 +309,18 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
                  .where(F.size(F.array_intersect("own_lists", "other_lists")) >= least)
                  .select("a", "b").distinct(), "ngram_join")
     every = links.unionByName(confirmed(docs, rest, width, percent)).unionByName(copies)
-    final = components(every)
-    return (sets.join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
+    final = components(every).withColumnRenamed("node", "doc_id")
+    grouped_rows = sets.join(final, "doc_id", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"), "digest")
+    if not count_links:
+        return grouped_rows.drop("digest")
+    located = saved(classes.withColumnRenamed("first_id", "doc_id").join(final, "doc_id", "left").select(
+        "doc_id", "digest", F.col("size").alias("n"), "copies", F.coalesce("component", "doc_id").alias("component")), "ngram_join")
+    counts = located.join(link_counts(docs, located, width, percent), "digest", "left").select(
+        "digest", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("links")).where("links > 0")
+    links_of_row = F.when(F.col("doc_id").isNotNull(), F.col("links"))
+    return grouped_rows.join(counts, "digest", "left").select(
+        "doc_id", "n_shingles", "component_id", F.coalesce(links_of_row, F.lit(0)).alias("n_links"))
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
