@@ -2,8 +2,8 @@
 
 Every 64-byte window of a text is ranked by how improbable its bytes are (their
 information content under the corpus's own byte-pair frequencies).  A window that is
-the most improbable one in enough neighbourhoods is a feature; features go into a
-chain of Bloom filters in text order, a new filter whenever one is full.  Two
+the most improbable one in enough neighbourhoods, or in the whole text, is a feature;
+features go into a chain of Bloom filters in text order, a new filter whenever one is full.  Two
 fingerprints are compared by the bits that their filters share beyond what chance
 explains, so a likeness estimates the share of common text.
 """
@@ -72,6 +72,9 @@ def features(column: pa.Array, information: np.ndarray) -> tuple[np.ndarray, np.
         step *= 2
     winner = len(padded) - (best[places] & 0xFFFFFFFF)
     wins = np.bincount(winner, minlength=len(padded))
+    filled = np.flatnonzero(windows)
+    top = np.maximum.reduceat(rank[places], (np.cumsum(windows) - windows)[filled])
+    wins[len(padded) - (top & 0xFFFFFFFF)] = WINS  # where windows repeat, none may win often enough
     short = np.repeat(windows < WIDTH, windows)
     chosen = places[(wins[places] >= WINS) | (short & (wins[places] > 0))]
     owner = np.searchsorted(spread, chosen, side="right") - 1

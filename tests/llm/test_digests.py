@@ -1,6 +1,9 @@
 import hashlib
 
-from lagcast.llm.digests import fingerprint_documents
+import numpy as np
+import pyarrow as pa
+
+from lagcast.llm.digests import features, fingerprint_documents, fingerprints, likeness
 
 
 def test_edited_texts_and_likeness(corpus, texts):
@@ -25,5 +28,14 @@ def test_edited_texts_and_likeness(corpus, texts):
         assert by_text.setdefault(texts[doc_id] or "", row.fingerprint) == row.fingerprint
 
 
+def test_texts_that_repeat_with_a_short_period_have_features():
+    texts = pa.array(["a" * 1000, "", "b" * 1000, "buy now " * 40, "a" * 127, "a"], pa.large_string())
+    information = np.full(1 << 16, 128)
+    assert (np.diff(features(texts, information)[1]) > 0).tolist() == [True, False, True, True, True, True]
+    a, _, b, *_ = fingerprints(texts, information)
+    assert likeness(a, b) < 0.1 and likeness(a, a) == 1
+    assert not len(features(pa.array([""], pa.large_string()), information)[0])
+
+
 def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     assert fingerprint_documents(odd_documents).count() == 5 and fingerprint_documents(no_documents).count() == 0
