@@ -33,8 +33,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by a five-word Jaccard similarity of 0.8 or more, keep the one with the smallest id."""
-    return _without(docs, similar_documents(docs).where("component_id < doc_id"))
+    """Of documents linked by a five-word Jaccard similarity of 0.8 or more, keep the one with the smallest id.
+
+    Rows that lack an id or share one are told apart by their text; of rows equal in both, one stays.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return _without(docs, similar_documents(docs, count_links=False).where("component_id < doc_id"))
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), count_links=False).select(
+        F.col("doc_id").alias("_row"), "component_id").distinct()
+    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("one")).select("one._row"))
+    return (rows.join(saved(kept, "pipeline"), "_row", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

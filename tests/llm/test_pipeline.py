@@ -19,6 +19,12 @@ def test_stages_keep_columns_and_do_their_work(spark, data_dir):
     assert max(left["mixing"].values()) == 2 and left["tokens"] == left["mixing"]
 
 
+def test_one_of_equal_rows_stays_with_or_without_an_id(spark, odd_documents, data_dir):
+    left = corpus_pipeline.keep_one_of_each(spark, odd_documents, data_dir)
+    assert left.columns == odd_documents.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [(0, ""), (5, "alpha beta gamma delta epsilon"), (6, "")]
+
+
 def test_every_stage_takes_odd_rows(spark, odd_documents, no_documents, data_dir):
     for docs in (odd_documents, no_documents):
         for _, stage in corpus_pipeline.STAGES:
