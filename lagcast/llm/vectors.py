@@ -6,6 +6,8 @@ table's vectors are (their most frequent length; of equally frequent ones the lo
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -45,3 +47,29 @@ def list_array(rows: np.ndarray, kind: pa.DataType) -> pa.Array:
     """The rows of a matrix as an Arrow array of lists."""
     offsets = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32) if len(rows) else np.zeros(1, np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel(), kind))
+
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def add_up(rows: DataFrame, size: int, part: Callable[[pa.RecordBatch], np.ndarray], kind: str) -> np.ndarray:
+    """The sum of ``part(batch)``, ``size`` numbers of type ``kind``, over all batches of ``rows``.
+
+    Each task adds up its own batches; Spark adds up the tasks' numbers by position, so
+    the driver gets ``size`` numbers however many tasks there are.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                total = part(batch) if total is None else total + part(batch)
+        if total is not None:
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["k", "v"])
+
+    sums = rows.mapInArrow(run, f"k int, v {kind}").groupBy("k").agg(F.sum("v").alias("v")).toArrow()
+    out = np.zeros(size, np.int64 if kind == "long" else np.float64)
+    out[sums["k"].to_numpy()] = sums["v"].to_numpy()
+    return out

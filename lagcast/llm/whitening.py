@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagcast.llm.store import saved
-from lagcast.llm.vectors import embeddings, list_array, vector_length, whole_vectors
+from lagcast.llm.vectors import add_up, embeddings, list_array, matrix, vector_length, whole_vectors
 
 #: Entries are multiplied by this and rounded down.
 SCALE = 256
@@ -49,34 +49,13 @@ def solve_triangular(rows: np.ndarray, upper: np.ndarray) -> np.ndarray:
     return columns.T
 
 
-def _add_up(rows: DataFrame, size: int, part: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum of ``part(x)``, ``size`` numbers, over all batches ``x`` of ``rows``.
-
-    Each task adds up its own batches; Spark adds up the tasks' numbers by position, so
-    the driver gets ``size`` numbers however many tasks there are.
-    """
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                x = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1).astype(np.int64)
-                total = part(x) if total is None else total + part(x)
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(size, dtype=np.int32)), pa.array(total)], ["k", "v"])
-
-    sums = rows.mapInArrow(run, f"k int, v {kind}").groupBy("k").agg(F.sum("v").alias("v")).toArrow()
-    out = np.zeros(size, np.int64 if kind == "long" else np.float64)
-    out[sums["k"].to_numpy()] = sums["v"].to_numpy()
-    return out
-
-
 def _gram(rows: DataFrame, mean: np.ndarray, change: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
     """The products of all pairs of columns of ``change(x - mean)``."""
-    def part(x: np.ndarray) -> np.ndarray:
-        changed = change(x - mean)
+    def part(batch: pa.RecordBatch) -> np.ndarray:
+        changed = change(matrix(batch.column(0)) - mean)
         return (changed.T @ changed).ravel()
 
-    return _add_up(rows, width * width, part, "double").reshape(width, width)
+    return add_up(rows, width * width, part, "double").reshape(width, width)
 
 
 def fit_whitening(vectors: DataFrame, vector: str = "embedding", components: int = 4) -> Whitening:
@@ -94,7 +73,7 @@ def fit_whitening(vectors: DataFrame, vector: str = "embedding", components: int
             yield pa.RecordBatch.from_arrays([list_array(x, pa.int32())], ["x"])
 
     distinct = saved(vectors.select(vector).mapInArrow(run, "x array<int>").distinct(), "whitening")
-    counted = _add_up(distinct, length + 1, lambda x: np.append(x.sum(axis=0), len(x)), "long")
+    counted = add_up(distinct, length + 1, _sums_and_count, "long")
     sums, n = counted[:-1], int(counted[-1])
     if n < 2:
         return Whitening(length, n, sums, np.empty((length, 0)), np.empty(0), 0.0)
@@ -124,6 +103,10 @@ def fit_whitening(vectors: DataFrame, vector: str = "embedding", components: int
                      float(np.abs(covariance - np.eye(found)).max()))
 
 
+def _sums_and_count(batch: pa.RecordBatch) -> np.ndarray:
+    return np.append(matrix(batch.column(0)).sum(axis=0, dtype=np.int64), batch.num_rows)
+
+
 def _cholesky(gram: np.ndarray, n: int, always_shift: bool) -> np.ndarray:
     """The upper Cholesky factor of ``gram``, shifted if it must be or is not positive definite.
 
