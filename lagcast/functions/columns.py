@@ -127,3 +127,9 @@ def utc_day(ts: Column | str) -> Column:
     """Calendar day (UTC) of a timestamp, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.to_date(F.to_utc_timestamp(c, F.current_timezone()))
+
+
+def utc_midnight(day: Column | str) -> Column:
+    """The moment at which a calendar day begins in UTC, whatever the session time zone."""
+    c = F.col(day) if isinstance(day, str) else day
+    return F.timestamp_seconds(F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long") * 86400)

@@ -138,11 +138,20 @@ def readiness(daily: DataFrame, current: DataFrame, runs: DataFrame,
         out = out.join(complete, ORIGIN, "left")
         too_few = F.coalesce(F.col("n_facts"), F.lit(0)) < MIN_SEGMENTED_FACT_ROWS
         incomplete = F.coalesce(F.col("complete_segments"), F.lit(0)) < len(SEGMENTS)
-    status = (F.when(~F.coalesce(F.col("plan_ok"), F.lit(False)), "plan_mismatch")
-              .when(too_few, "too_few_rows")
-              .when(incomplete, "incomplete_window")
-              .otherwise("ok"))
-    return out.withColumn("status", status)
+    return out.withColumn("status", first_failed_check(too_few, incomplete))
+
+
+def first_failed_check(too_few: Column, incomplete: Column) -> Column:
+    """The status of a run whose plan was judged in ``plan_ok``: its first failing check, or ``ok``."""
+    return (F.when(~F.coalesce(F.col("plan_ok"), F.lit(False)), "plan_mismatch")
+            .when(too_few, "too_few_rows").when(incomplete, "incomplete_window").otherwise("ok"))
+
+
+def require_ready(ready: DataFrame) -> None:
+    """Raise ``ValueError`` if any run is not ready, naming the first few and what they lack."""
+    faults = ready.where(F.col("status") != "ok").select(SERIES, "as_of", "status").orderBy(SERIES, "as_of").head(10)
+    if faults:
+        raise ValueError("not ready to forecast: " + ", ".join(f"{s} on {day}: {status}" for s, day, status in faults))
 
 
 def feature_slot(j: int, revenues: Column, flags: Column, planned: Column, lag_offset) -> Column:

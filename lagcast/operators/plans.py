@@ -27,18 +27,18 @@ def current_plans(plans: DataFrame) -> DataFrame:
             .select(SERIES, "as_of", "step", "flag", "revision"))
 
 
-def plan_summary(current: DataFrame, wanted: DataFrame) -> DataFrame:
+def plan_summary(current: DataFrame, wanted: DataFrame, keys: list[str] = PLAN_KEYS) -> DataFrame:
     """How each current plan fits the horizon asked for.
 
-    ``wanted`` holds ``series_id, as_of, horizon`` rows.  The result adds
+    ``wanted`` holds ``keys`` (``series_id, as_of``) and ``horizon``.  The result adds
     ``revision``, ``plan_steps`` (distinct steps), ``missing_steps``,
     ``extra_steps``, ``null_flags``, ``plan_ok`` and ``plan`` (the flags of
     steps 1 to horizon as 1.0 / 0.0, in step order).
     """
     n = F.col("horizon")
     in_range = F.col("step").between(F.lit(1), n)
-    joined = wanted.join(current, PLAN_KEYS, "left")
-    summary = (joined.groupBy(*PLAN_KEYS, "horizon").agg(
+    joined = wanted.join(current, keys, "left")
+    summary = (joined.groupBy(*keys, "horizon").agg(
         F.max("revision").alias("revision"),
         F.count("step").alias("plan_steps"),
         F.count_if(in_range).alias("in_range"),

@@ -36,6 +36,13 @@ def last_actuals(daily: DataFrame, runs: DataFrame, keys: list[str], baseline: C
                  F.max("report_date").alias("last_actual_date")))
 
 
+def first_days(forecasts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per run: its forecast of the as-of day, ``day_1``, and of the next, ``day_2``."""
+    return forecasts.groupBy(*keys).agg(
+        F.max(F.when(F.col("step") == 1, F.col("forecast"))).alias("day_1"),
+        F.max(F.when(F.col("step") == 2, F.col("forecast"))).alias("day_2"))
+
+
 def headline_points(forecasts: DataFrame, daily: DataFrame, keys: list[str],
                     baseline: str = "on_or_before") -> DataFrame:
     """Per run with forecasts: ``day_1``, ``day_2`` (null for a one-day horizon),
@@ -44,9 +51,7 @@ def headline_points(forecasts: DataFrame, daily: DataFrame, keys: list[str],
     ``baseline`` is ``on_or_before`` (the as-of day's own actual counts),
     ``before``, or the name of a key column holding one of them per run.
     """
-    points = forecasts.groupBy(*keys).agg(
-        F.max(F.when(F.col("step") == 1, F.col("forecast"))).alias("day_1"),
-        F.max(F.when(F.col("step") == 2, F.col("forecast"))).alias("day_2"))
+    points = first_days(forecasts, keys)
     base = F.col(baseline) if baseline in keys else F.lit(baseline)
     return points.join(last_actuals(daily, points, keys, base), keys, "left")
 

@@ -105,7 +105,7 @@ def append_forecast(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon=HOR
     inp = Inputs(spark, data_dir)
     daily, current = inp.daily(), inp.plans()
     runs = whole_runs(inp, daily, current, as_of, horizon, lag_offset, model_id=model_id)
-    fcs = forecast_trees(daily, current, runs, inp.packed_trees([model_id]))
+    fcs = forecast_trees(daily, current, runs, inp.packed_trees([model_id])).checkpoint()
     plan = current.where(F.col("as_of") == F.lit(as_of).cast("date"))
     return append_rows(before(daily, as_of), fcs, plan)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from lagcast import SERIES
 from lagcast.functions.columns import month_start
@@ -13,7 +12,7 @@ from lagcast.operators.facts import clean_facts
 from lagcast.operators.series import daily_rollup
 from lagcast.plans.inputs import Inputs
 from lagcast.session import new_run_dir
-from lagcast.sources.outbox import write_partitions
+from lagcast.sources.day_store import read_or_empty
 
 DAILY_TABLE = T.StructType([
     T.StructField(SERIES, T.StringType()), T.StructField("report_date", T.DateType()),
@@ -25,11 +24,7 @@ STATE = T.StructType([T.StructField("run", T.LongType()), T.StructField("cutoff"
 
 def last_cutoff(spark: SparkSession, table_dir: str):
     """The cutoff and number of the last completed run, or ``(None, -1)``."""
-    try:
-        row = (spark.read.schema(STATE).parquet(f"{table_dir}/state")
-               .orderBy(F.col("run").desc()).limit(1).collect())
-    except AnalysisException:
-        return None, -1
+    row = read_or_empty(spark, f"{table_dir}/state", STATE).orderBy(F.col("run").desc()).head(1)
     return (row[0]["cutoff"], row[0]["run"]) if row else (None, -1)
 
 
@@ -52,17 +47,14 @@ def update_daily(spark: SparkSession, raw: DataFrame, table_dir: str, cutoff) ->
                                                                "left_semi"), [SERIES])
                   .select(SERIES, "report_date", "revenue", "flag"))
     months = touched.select(month_start("report_date").alias("month")).distinct()
-    try:
-        existing = spark.read.schema(DAILY_TABLE).parquet(f"{table_dir}/daily")
-        existing.limit(1).collect()
-    except AnalysisException:
-        existing = spark.createDataFrame([], DAILY_TABLE)
+    existing = read_or_empty(spark, f"{table_dir}/daily", DAILY_TABLE)
     kept = (existing.join(months, "month", "left_semi")
             .join(touched, [SERIES, "report_date"], "left_anti").drop("month"))
     stage = f"{table_dir}/stage/run={run + 1}"
     (kept.unionByName(recomputed).withColumn("month", month_start("report_date"))
      .write.mode("overwrite").parquet(stage))
-    write_partitions(spark.read.schema(DAILY_TABLE).parquet(stage), f"{table_dir}/daily", "month")
+    (spark.read.schema(DAILY_TABLE).parquet(stage).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{table_dir}/daily"))
     (spark.createDataFrame([(run + 1,)], "run long").withColumn("cutoff", upto)
      .write.mode("append").parquet(f"{table_dir}/state"))
 

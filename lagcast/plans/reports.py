@@ -9,12 +9,13 @@ from pyspark.sql import types as T
 from lagcast import SERIES
 from lagcast.operators import report as rp
 from lagcast.operators.forecast import (forecast_segmented as segmented_forecasts, forecast_trees,
-                                        readiness)
+                                        readiness, require_ready)
 from lagcast.operators.series import recent_actuals
 from lagcast.plans.forecasts import total_forecast, whole_runs
 from lagcast.plans.inputs import AS_OF, BASELINE, HORIZON, LAG_OFFSET, MODEL, TEMPLATE, Inputs
 from lagcast.session import new_run_dir
-from lagcast.sources.outbox import OUTBOX_SCHEMA, read_outbox, write_outbox, write_partitions
+from lagcast.sources.day_store import read_days, replace_days
+from lagcast.sources.outbox import read_outbox, write_outbox
 
 KEYS = [SERIES, "as_of"]
 FIGURES = rp.PLACEHOLDERS
@@ -24,7 +25,7 @@ def headline_points(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon=HOR
                     lag_offset=LAG_OFFSET, model_id=MODEL, baseline=BASELINE) -> DataFrame:
     """Forecast of the as-of day and the next, and the latest actual, per series."""
     inp = Inputs(spark, data_dir)
-    fc = total_forecast(inp, as_of, horizon, lag_offset, model_id)
+    fc = total_forecast(inp, as_of, horizon, lag_offset, model_id).checkpoint()
     return (rp.headline_points(fc, inp.daily(), KEYS, baseline)
             .select(SERIES, "day_1", "day_2", "last_actual", "last_actual_date"))
 
@@ -39,7 +40,7 @@ def report_kpis(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon=HORIZON
                 lag_offset=LAG_OFFSET, model_id=MODEL, baseline=BASELINE) -> DataFrame:
     """The four formatted headline figures of each ready series."""
     inp = Inputs(spark, data_dir)
-    fc = total_forecast(inp, as_of, horizon, lag_offset, model_id)
+    fc = total_forecast(inp, as_of, horizon, lag_offset, model_id).checkpoint()
     return kpi_rows(inp, fc, inp.daily(), KEYS, baseline).select(SERIES, *FIGURES)
 
 
@@ -47,7 +48,7 @@ def render_report(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon=HORIZ
                   lag_offset=LAG_OFFSET, model_id=MODEL, baseline=BASELINE) -> DataFrame:
     """Every template filled with each ready series' figures."""
     inp = Inputs(spark, data_dir)
-    fc = total_forecast(inp, as_of, horizon, lag_offset, model_id)
+    fc = total_forecast(inp, as_of, horizon, lag_offset, model_id).checkpoint()
     kpis = kpi_rows(inp, fc, inp.daily(), KEYS, baseline)
     templates = rp.load_templates(inp.table("report_templates"))
     return rp.render_reports(kpis, templates).select(SERIES, "template_id", "subject", "body")
@@ -68,7 +69,7 @@ def actual_vs_forecast(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon=
     """Chart data: recent actuals and the dated forecast on one axis."""
     inp = Inputs(spark, data_dir)
     daily = inp.daily()
-    fc = total_forecast(inp, as_of, horizon, lag_offset, model_id)
+    fc = total_forecast(inp, as_of, horizon, lag_offset, model_id).checkpoint()
     return rp.actual_vs_forecast(recent_actuals(daily, as_of, horizon), fc, as_of)
 
 
@@ -110,31 +111,36 @@ def outbox_rows(inp: Inputs, kpis: DataFrame, template: str, as_of=None) -> Data
 
 def run_daily_report(spark: SparkSession, data_dir: str, out_dir: str, as_of=AS_OF,
                      horizon=HORIZON, lag_offset=LAG_OFFSET, model_id=MODEL, template=TEMPLATE,
-                     baseline=BASELINE, forecaster: str = "tree") -> DataFrame:
-    """Forecast every ready series, write a status row per series to
-    ``<out_dir>/status`` and one report row per recipient to
-    ``<out_dir>/outbox``, both partitioned by as-of date; a rerun of the same
-    day replaces that day only.  Returns the day's outbox rows read back.
+                     baseline=BASELINE, forecaster: str = "tree", strict: bool = False,
+                     inputs: Inputs | None = None) -> DataFrame:
+    """Forecast every ready series, write one report row per recipient to
+    ``<out_dir>/outbox`` and a status row per series to ``<out_dir>/status``,
+    both partitioned by as-of date; a rerun of the same day replaces that day
+    only, and one that fails leaves the day's reports as they were.  Returns
+    the day's outbox rows read back.  With ``strict``, a series that is not
+    ready is an error and nothing is written.
 
     ``forecaster`` is ``tree`` (whole series, ``model_id``) or ``lstm`` (five
-    segment networks).
+    segment networks).  ``inputs`` lets runs for several days share the tables they read.
     """
-    inp = Inputs(spark, data_dir, segments=forecaster == "lstm")
+    inp = inputs or Inputs(spark, data_dir, segments=forecaster == "lstm")
     daily = inp.daily(with_counts=True)
     current = inp.plans()
     runs = whole_runs(inp, daily, current, as_of, horizon, lag_offset,
                       model_id=model_id if forecaster == "tree" else None)
     seg = inp.segment_daily() if forecaster == "lstm" else None
     ready = readiness(daily, current, runs, seg)
-    write_partitions(ready.select(SERIES, "status", "history_rows",
-                                  F.coalesce("plan_steps", F.lit(0)).alias("plan_steps"), "as_of"),
-                     f"{out_dir}/status", covers=[str(as_of)])
+    if strict:
+        ready = ready.checkpoint()
+        require_ready(ready)
     if forecaster == "tree":
         fc = forecast_trees(daily, current, runs, inp.packed_trees([model_id]), ready=ready)
     else:
         fc = segmented_forecasts(daily, seg, current, runs.drop("model_id"), inp.networks())
-    kpis = kpi_rows(inp, fc, daily, KEYS, baseline)
-    write_outbox(outbox_rows(inp, kpis, template), f"{out_dir}/outbox", [str(as_of)])
+    kpis = kpi_rows(inp, fc.checkpoint(), daily, KEYS, baseline)
+    write_outbox(outbox_rows(inp, kpis, template), f"{out_dir}/outbox", [as_of])
+    plan_steps = F.coalesce("plan_steps", F.lit(0)).alias("plan_steps")
+    replace_days(ready.select(SERIES, "status", "history_rows", plan_steps, "as_of"), f"{out_dir}/status", [as_of])
     day = F.lit(as_of).cast("date")
     return (read_outbox(spark, f"{out_dir}/outbox").where(F.col("as_of") == day)
             .select(*rp.OUTBOX_COLUMNS))
@@ -159,13 +165,12 @@ def write_outbox_twice(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the daily outbox for each of ``days`` in turn into one folder and
     read everything back: a repeated day replaces itself, other days stay."""
     out_dir = out_dir or new_run_dir(spark, "outbox")
+    inputs = Inputs(spark, data_dir)
     for day in days:
-        run_daily_report(spark, data_dir, out_dir, day)
+        run_daily_report(spark, data_dir, out_dir, day, inputs=inputs)
     return read_outbox(spark, f"{out_dir}/outbox").select(*rp.OUTBOX_COLUMNS)
 
 
 def read_status(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(STATUS_SCHEMA).parquet(f"{out_dir}/status")
-
-
-__all__ = ["OUTBOX_SCHEMA"]
+    """The readiness of every series on every day reported."""
+    return read_days(spark, f"{out_dir}/status", STATUS_SCHEMA)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lagcast import SERIES
 from lagcast.operators.forecast import candidate_series, forecast_trees, runs_for
@@ -11,9 +12,14 @@ from lagcast.operators.scoring import error_summary
 from lagcast.plans.forecasts import forecast_total
 from lagcast.plans.inputs import AS_OF, HORIZON, LAG_OFFSET, MODEL, WEEKLY_AS_OF, Inputs
 from lagcast.session import new_run_dir
-from lagcast.sources.outbox import write_partitions
+from lagcast.sources.day_store import read_days, replace_days
 
 SNAPSHOT_COLUMNS = ["as_of", SERIES, "step", "forecast_date", "forecast"]
+SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField(SERIES, T.StringType()), T.StructField("step", T.IntegerType()),
+    T.StructField("forecast_date", T.DateType()), T.StructField("forecast", T.DoubleType()),
+    T.StructField("as_of", T.DateType()),
+])
 
 
 def weekly_forecasts(inp: Inputs, daily: DataFrame, plans: DataFrame, dates, horizon: int,
@@ -35,10 +41,8 @@ def forecast_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None =
     inp = Inputs(spark, data_dir)
     daily = inp.daily()
     fc = weekly_forecasts(inp, daily, inp.plans(), dates, horizon, lag_offset, model_id)
-    write_partitions(fc.select(SERIES, "step", "forecast_date", "forecast", "as_of"), out_dir,
-                     covers=[str(d) for d in dates])
-    return (spark.read.schema("series_id string, step int, forecast_date date, forecast double, "
-                              "as_of date").parquet(out_dir)
+    replace_days(fc.select(*SNAPSHOT_SCHEMA.fieldNames()), out_dir, dates)
+    return (read_days(spark, out_dir, SNAPSHOT_SCHEMA)
             .where(F.col("as_of").isin([F.lit(d).cast("date") for d in dates]))
             .select(*SNAPSHOT_COLUMNS))
 

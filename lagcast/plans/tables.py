@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lagcast import SERIES
 from lagcast.functions.columns import EMAIL_PATTERN, normalised_email
 from lagcast.operators.plans import current_plans, plan_coverage as coverage
 from lagcast.plans.inputs import HORIZON, Inputs
 from lagcast.session import new_run_dir
-from lagcast.sources.outbox import write_partitions
+from lagcast.sources.day_store import read_days, replace_days
 
-PLAN_TABLE = "series_id string, step int, flag boolean, revision int, as_of date"
+PLAN_TABLE = T.StructType([
+    T.StructField(SERIES, T.StringType()), T.StructField("step", T.IntegerType()),
+    T.StructField("flag", T.BooleanType()), T.StructField("revision", T.IntegerType()),
+    T.StructField("as_of", T.DateType()),
+])
 
 
 def merge_plans(spark: SparkSession, incoming: DataFrame, table_dir: str) -> None:
@@ -24,23 +29,19 @@ def merge_plans(spark: SparkSession, incoming: DataFrame, table_dir: str) -> Non
     newest revision replacing older ones (its missing steps are deleted).
     Merging the same revisions again changes nothing.
     """
-    try:
-        existing = spark.read.schema(PLAN_TABLE).parquet(table_dir)
-        existing.limit(1).collect()
-    except Exception:
-        existing = spark.createDataFrame([], PLAN_TABLE)
+    existing = read_days(spark, table_dir, PLAN_TABLE)
     touched = incoming.select("as_of").distinct()
     merged = current_plans(
         existing.join(touched, "as_of", "left_semi").unionByName(
-            incoming.select(SERIES, "as_of", "step", "flag", "revision"))).checkpoint()
-    write_partitions(merged.select(SERIES, "step", "flag", "revision", "as_of"), table_dir)
+            incoming.select(SERIES, "step", "flag", "revision", "as_of")))
+    replace_days(merged.select(*PLAN_TABLE.fieldNames()), table_dir)
 
 
 def merge_flag_plans(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge all plan revisions into one current plan per series and as-of date."""
     table_dir = table_dir or new_run_dir(spark, "flag_plans")
     merge_plans(spark, Inputs(spark, data_dir).table("flag_plans"), table_dir)
-    return (spark.read.schema(PLAN_TABLE).parquet(table_dir)
+    return (read_days(spark, table_dir, PLAN_TABLE)
             .select(SERIES, "as_of", "step", "flag", "revision"))
 
 

@@ -11,19 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+from lagcast.sources.day_store import read_or_empty
 
 
 def committed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of the commit records below ``path`` (with their ``batch`` column)."""
-    return _read(spark, f"{path}/commits", T.StructType([*schema.fields,
+    return read_or_empty(spark, f"{path}/commits", T.StructType([*schema.fields,
                                                            T.StructField("batch", T.LongType())]))
 
 
@@ -46,6 +40,6 @@ def read_committed(spark: SparkSession, path: str, schema: T.StructType,
                    record_schema: T.StructType) -> DataFrame:
     """All committed rows of ``data``; partial batches are ignored."""
     batches = committed(spark, path, record_schema).select("batch").distinct()
-    data = _read(spark, f"{path}/data", T.StructType([*schema.fields,
+    data = read_or_empty(spark, f"{path}/data", T.StructType([*schema.fields,
                                                        T.StructField("batch", T.LongType())]))
     return data.join(batches, "batch", "left_semi").drop("batch")

@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lagcast.sources.day_store import read_days, replace_days
+
 OUTBOX_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()),
     T.StructField("recipient_id", T.LongType()),
@@ -21,26 +23,15 @@ OUTBOX_SCHEMA = T.StructType([
 ])
 
 
-def write_partitions(df: DataFrame, path: str, partition: str = "as_of", covers: Iterable[str] = ()) -> None:
-    """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds or ``covers``.
-
-    Rerunning a day therefore replaces that day, also when it has no rows any more, and
-    leaves every other day as it was.
-    """
-    for value in covers:
-        df.sparkSession.createDataFrame([], df.drop(partition).schema).write.mode("overwrite").parquet(
-            f"{path}/{partition}={value}")
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
-
-
 def write_outbox(rows: DataFrame, path: str, days: Iterable[str] = ()) -> None:
-    """Write outbox rows (one per message) below ``path``, one folder per as-of date.
+    """Write outbox rows (one per message) below ``path``, replacing whole as-of dates.
 
-    ``days`` are replaced even if there are no rows for them.
+    ``days`` are replaced even if there are no rows for them.  A run that fails leaves the
+    outbox as it was (see :mod:`lagcast.sources.day_store`).
     """
-    write_partitions(rows.select(*[f.name for f in OUTBOX_SCHEMA.fields]), path, covers=days)
+    replace_days(rows.select(*OUTBOX_SCHEMA.fieldNames()), path, days)
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(OUTBOX_SCHEMA).parquet(path)
+    """The current messages of every as-of date."""
+    return read_days(spark, path, OUTBOX_SCHEMA)

@@ -51,6 +51,16 @@ RUN_REQUESTS = T.StructType([
     T.StructField("requested_at", T.TimestampType()),
 ])
 
+OUTBOX_LOG = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("as_of", T.DateType()),
+    T.StructField("series_id", T.StringType()),
+    T.StructField("recipient_id", T.LongType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("written_at", T.TimestampType()),
+])
+
 REPORT_TEMPLATES = T.StructType([
     T.StructField("template_id", T.StringType()),
     T.StructField("lang", T.StringType()),
@@ -100,6 +110,7 @@ SCHEMAS = {
     "recipients": RECIPIENTS,
     "flag_plans": FLAG_PLANS,
     "run_requests": RUN_REQUESTS,
+    "outbox_log": OUTBOX_LOG,
     "report_templates": REPORT_TEMPLATES,
     "tree_models": TREE_MODELS,
     "tree_nodes": TREE_NODES,

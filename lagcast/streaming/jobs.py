@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from lagcast import SERIES
 from lagcast.functions.columns import cents, clean_revenue, first_flag_by_row, parse_report_date
@@ -20,6 +19,7 @@ from lagcast.plans.inputs import Inputs
 from lagcast.plans.requests import FORECAST_SCHEMA, STATUS_SCHEMA, request_forecasts
 from lagcast.session import new_run_dir
 from lagcast.sources import commit_log
+from lagcast.sources.day_store import read_or_empty
 from lagcast.sources.tables import REVENUE_FACTS, RUN_REQUESTS
 
 DAILY_CHANGES = ("series_id string, report_date date, revenue double, flag boolean")
@@ -68,11 +68,7 @@ def streaming_daily_revenue(spark: SparkSession, data_dir: str, out_dir: str | N
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .foreachBatch(upsert).trigger(availableNow=True).start())
     query.awaitTermination()
-    schema = DAILY_CHANGES + ", batch long"
-    try:
-        changes = spark.read.schema(schema).parquet(f"{out_dir}/changes")
-    except AnalysisException:
-        changes = spark.createDataFrame([], schema)
+    changes = read_or_empty(spark, f"{out_dir}/changes", DAILY_CHANGES + ", batch long")
     return current_rows(changes, [SERIES, "report_date"])
 
 
