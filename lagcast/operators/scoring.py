@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,9 +15,11 @@ from lagcast.functions.trees import PackedTrees, walk_trees
 from lagcast.session import fold_partitions
 
 
-def score_trees(features: DataFrame, models: PackedTrees, model_id: str) -> DataFrame:
+def score_trees(features: DataFrame, models: PackedTrees, model_id: str | Column) -> DataFrame:
     """Add ``prediction``: the packed tree model ``model_id`` applied to ``features``.
 
+    ``model_id`` is one model's name, or a column naming each row's model.
+
     Rows are spread over the cluster first: they are few bytes but much work.
     """
     return (features.repartition(fold_partitions(features.sparkSession)).withColumn("model_id", F.lit(model_id))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from lagcast import N_LAGS, SERIES
 from lagcast.functions.networks import network_output, scale, unscale
 from lagcast.operators import forecast as fc
+from lagcast.operators import whole_series
 from lagcast.operators.forecast import (candidate_series, forecast_trees, readiness, runs_for,
                                         segment_state, window_state)
 from lagcast.operators.report import append_forecast as append_rows
 from lagcast.operators.report import week_total as week_sums
 from lagcast.operators.series import before, flag_plan_from_history, trailing_window as window_rows
+from lagcast.operators.whole_series import Forecaster
 from lagcast.plans.inputs import AS_OF, HORIZON, LAG_OFFSET, MODEL, Inputs
 
 OUT = [SERIES, "step", "forecast_date", "forecast"]
@@ -156,6 +158,21 @@ def stand_in_model():
     return model
 
 
+def forecast_whole_series(spark: SparkSession, data_dir: str, forecaster: Forecaster | None = None, as_of=AS_OF,
+                          horizon=HORIZON) -> DataFrame:
+    """Forecast every series with a caller-supplied function of its whole history and plan.
+
+    Series need a fitting plan and 30 days of history, but no complete lag window.  By default
+    a seasonal mean forecasts (:func:`lagcast.operators.whole_series.seasonal_mean`).
+    """
+    inp = Inputs(spark, data_dir)
+    daily, current = inp.daily(), inp.plans()
+    runs = whole_runs(inp, daily, current, as_of, horizon)
+    ready = readiness(daily, current, runs).where(F.col("status").isin("ok", "incomplete_window"))
+    history = before(daily, as_of).join(ready.select(SERIES), SERIES, "left_semi")
+    return whole_series.forecast_whole_series(history, ready, forecaster or whole_series.seasonal_mean()).select(*OUT)
+
+
 # Segmented forecasts -------------------------------------------------------
 
 def segmented_runs(inp: Inputs, as_of=AS_OF, horizon=HORIZON, lag_offset=LAG_OFFSET):

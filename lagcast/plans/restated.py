@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagcast import SERIES
@@ -17,7 +17,11 @@ from lagcast.sources.outbox import OUTBOX_SCHEMA, read_outbox
 
 FIGURES = rp.PLACEHOLDERS
 REPORT = [SERIES, "as_of"]
-NOW = F.lit(EVERYTHING).cast("timestamp")
+
+
+def everything() -> Column:
+    """``known_before`` of figures that today's data gives."""
+    return F.lit(EVERYTHING).cast("timestamp")
 
 
 def figures_as_known(inp: Inputs, moments: DataFrame, horizon: int = HORIZON, lag_offset: int = LAG_OFFSET,
@@ -45,7 +49,7 @@ def figures_as_known(inp: Inputs, moments: DataFrame, horizon: int = HORIZON, la
     return ready.select(*KNOWN_RUN, "state").join(figures, state).drop("state")
 
 
-def _differ(one: str, other: str):
+def _differ(one: str, other: str) -> Column:
     """True if any figure differs between two sets of columns; two nulls are equal."""
     same = F.lit(True)
     for name in FIGURES:
@@ -62,8 +66,8 @@ def restated_reports(spark: SparkSession, data_dir: str, dates=tuple(WEEKLY_AS_O
     inp = Inputs(spark, data_dir)
     planned = inp.table("flag_plans").join(F.broadcast(inp.as_of_dates(list(dates))), "as_of").select(*REPORT).distinct()
     day_end = utc_midnight(F.date_add("as_of", 1))
-    figures = figures_as_known(inp, planned.withColumn("known_before", F.explode(F.array(day_end, NOW))), **settings)
-    now = F.col("known_before") == NOW
+    figures = figures_as_known(inp, planned.withColumn("known_before", F.explode(F.array(day_end, everything()))), **settings)
+    now = F.col("known_before") == everything()
     sides = [F.max(F.when(now if side == "_now" else ~now, F.col(name))).alias(name + side)
              for side in ("_then", "_now") for name in FIGURES]
     return (figures.groupBy("as_of", SERIES).agg(*sides).withColumn("changed", _differ("_then", "_now")))
@@ -78,10 +82,10 @@ def reports_to_correct(inp: Inputs, **settings) -> DataFrame:
     sent = (inp.table("outbox_log").groupBy("recipient_id", *REPORT).agg(F.max("written_at").alias("sent_at"))
             .join(people, ["recipient_id", SERIES])
             .withColumn("known_before", F.col("sent_at") + F.expr("INTERVAL 1 MICROSECOND")))
-    moments = sent.select(*KNOWN_RUN).unionByName(sent.select(*REPORT).distinct().withColumn("known_before", NOW))
+    moments = sent.select(*KNOWN_RUN).unionByName(sent.select(*REPORT).distinct().withColumn("known_before", everything()))
     figures = figures_as_known(inp, moments, **settings).checkpoint()
-    then = figures.where(F.col("known_before") < NOW).select(*KNOWN_RUN, *[F.col(c).alias(c + "_then") for c in FIGURES])
-    now = figures.where(F.col("known_before") == NOW).drop("known_before")
+    then = figures.where(F.col("known_before") < everything()).select(*KNOWN_RUN, *[F.col(c).alias(c + "_then") for c in FIGURES])
+    now = figures.where(F.col("known_before") == everything()).drop("known_before")
     return (sent.join(then, KNOWN_RUN).join(now, REPORT).where(_differ("_then", ""))
             .select(*REPORT, "recipient_id", "email", "sent_at", *FIGURES))
 

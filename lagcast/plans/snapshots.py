@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lagcast import SERIES
-from lagcast.operators.forecast import candidate_series, forecast_trees, runs_for
+from lagcast.functions.columns import SEGMENTS, segment_of
+from lagcast.operators.forecast import candidate_series, forecast_segments, forecast_trees, runs_for
 from lagcast.operators.scoring import error_summary
+from lagcast.operators.series import rollup_types
 from lagcast.plans.forecasts import forecast_total
 from lagcast.plans.inputs import AS_OF, HORIZON, LAG_OFFSET, MODEL, WEEKLY_AS_OF, Inputs
 from lagcast.session import new_run_dir
@@ -86,6 +88,34 @@ def backtest_accuracy(spark: SparkSession, data_dir: str, **settings) -> DataFra
     return error_summary(bt, [SERIES, "step"], actual="actual", predicted="forecast")
 
 
+def forecast_miss_by_segment(spark: SparkSession, data_dir: str, dates=tuple(WEEKLY_AS_OF), horizon=HORIZON,
+                             lag_offset=LAG_OFFSET) -> DataFrame:
+    """Split the miss of past segmented forecasts into subscription segments.
+
+    Forecasts are made from each origin with the flags that really happened.  Per forecast day
+    with revenue, each segment's actual, forecast and their difference; revenue of types outside
+    every segment is ``unmapped``, which nobody forecasts.  The rows of a day add up to its totals.
+    """
+    inp = Inputs(spark, data_dir, segments=True)
+    daily = inp.daily(with_counts=True)
+    as_of = inp.as_of_dates(list(dates))
+    plans = recorded_plans(daily, as_of, horizon).checkpoint()
+    runs = (candidate_series(daily, plans, as_of).withColumn("horizon", F.lit(horizon))
+            .withColumn("lag_offset", F.lit(lag_offset)).checkpoint())
+    forecasts = forecast_segments(daily, inp.segment_daily(), plans, runs, inp.networks()).checkpoint()
+    unmapped = (forecasts.where(F.col("segment") == SEGMENTS[0])
+                .withColumn("segment", F.lit("unmapped")).withColumn("prediction", F.lit(0.0)))
+    actual = rollup_types(inp.types().withColumn("segment", F.coalesce(segment_of("subscription_type"), F.lit("unmapped"))),
+                          [SERIES, "segment"]).select(SERIES, "segment", F.col("report_date").alias("forecast_date"),
+                                                      F.col("revenue").alias("actual"))
+    days = daily.select(SERIES, F.col("report_date").alias("forecast_date"))
+    return (forecasts.unionByName(unmapped).join(days, [SERIES, "forecast_date"], "left_semi")
+            .join(actual, [SERIES, "segment", "forecast_date"], "left")
+            .withColumn("actual", F.coalesce("actual", F.lit(0.0)))
+            .select("as_of", SERIES, "step", "forecast_date", "segment", F.col("prediction").alias("forecast"), "actual",
+                    (F.col("actual") - F.col("prediction")).alias("miss")))
+
+
 def forecast_intervals(spark: SparkSession, data_dir: str, as_of=AS_OF, low: float = 0.1,
                        high: float = 0.9, accuracy: int = 10_000) -> DataFrame:
     """Empirical prediction bands for the current forecast.

@@ -14,6 +14,14 @@ import pandas as pd
 DATE_RE = re.compile(r"^(\d{4}-\d{2}-\d{2})( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$")
 
 
+def read_table(folder: str, name: str) -> pd.DataFrame:
+    """A table with its timestamps as plain UTC times, as the tests' sessions return them."""
+    table = pd.read_parquet(f"{folder}/{name}.parquet")
+    for column in table.select_dtypes("datetimetz"):
+        table[column] = table[column].dt.tz_convert("UTC").dt.tz_localize(None)
+    return table
+
+
 def parse_day(text):
     if text is None or (isinstance(text, float) and np.isnan(text)):
         return None
@@ -148,3 +156,24 @@ class Network:
         h = gate(self.o) * np.tanh(gate(self.i) * gate(self.g))
         w, b, a = self.head
         return float(self.act(a, w @ h + b)) * self.y_scale + self.y_center
+
+
+def as_floats(flags) -> list[float]:
+    return [np.nan if v is None or pd.isna(v) else float(v) for v in flags]
+
+
+def two_decimals(value) -> str | None:
+    return None if value is None else f"{value:.2f}"
+
+
+def figures(history: pd.DataFrame, plan: pd.DataFrame, model, last_actual: float | None) -> tuple:
+    """The four formatted report figures of one ready series (a 31-day plan, stale lags)."""
+    out = recurse(history.revenue.tolist(), as_floats(history.flag), plan.flag.astype(float).tolist(), model, 1)
+    change = (out[0] / last_actual - 1) * 100 if last_actual else None
+    return (two_decimals(out[0] / 1e6), two_decimals(out[1] / 1e6), two_decimals(sum(out[:7]) / 1e6), two_decimals(change))
+
+
+def tree_model(read, model_id: str) -> Trees:
+    m = read("tree_models").set_index("model_id").loc[model_id]
+    nodes = read("tree_nodes")
+    return Trees(nodes[nodes.model_id == model_id], m.base_score, m.left_on_equal)
