@@ -1,8 +1,8 @@
 """Boosted tree ensembles as Spark column expressions.
 
 A model is given as parameter tables (``tree_models`` and ``tree_nodes``).
-It is small and fixed, so it is loaded once on the Spark driver after a size
-check, its nodes are numbered densely and its depth is measured.  The model
+It is small and fixed, so it is loaded once on the Spark driver, its nodes
+are numbered densely and its depth is measured.  The model
 then travels as one row of node arrays, broadcast to the rows being scored,
 and a small array expression walks each tree from its root for ``depth``
 levels and adds the leaf values in tree order.  The expression does not grow
@@ -61,8 +61,10 @@ class TreeEnsemble:
                     thr.append(None)
                 else:
                     thr.append(math.nextafter(float(t), math.inf) if self.left_on_equal else float(t))
-                left.append(pos.get((tree_id, l), MISSING) if inner else here)
-                right.append(pos.get((tree_id, r), MISSING) if inner else here)
+                # Comparing with a null threshold would send every row right.
+                whole = inner and t is not None
+                left.append(pos.get((tree_id, l), MISSING) if whole else MISSING if inner else here)
+                right.append(pos.get((tree_id, r), MISSING) if whole else MISSING if inner else here)
                 value.append(None if inner or v is None else float(v))
             if 0 in nodes:
                 depth = max(depth, _depth(nodes, 0, 0))

@@ -86,9 +86,13 @@ def fill_template(text: Column, as_of: Column) -> Column:
 
 
 def load_templates(templates: DataFrame, template_ids: list[str] | None = None) -> list[tuple]:
-    """The template table as ``(template_id, subject, body)`` tuples."""
+    """The template table as ``(template_id, subject, body)`` tuples; a named template that it lacks is an error."""
     t = templates if template_ids is None else templates.where(F.col("template_id").isin(template_ids))
-    return [tuple(r) for r in t.select("template_id", "subject", "body").collect()]
+    rows = [tuple(r) for r in t.select("template_id", "subject", "body").collect()]
+    missing = set(template_ids or []) - {r[0] for r in rows}
+    if missing:
+        raise ValueError(f"unknown template {sorted(missing)[0]!r}")
+    return rows
 
 
 def render_reports(kpis: DataFrame, templates: list[tuple], as_of: Column | None = None) -> DataFrame:

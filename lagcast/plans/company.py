@@ -45,8 +45,6 @@ def company_report(spark: SparkSession, export: str, data_dir: str, out_dir: str
     forecast = forecast_trees(daily, plan, runs, inp.packed_trees([model_id]), ready=ready).checkpoint()
     templates = rp.load_templates(inp.table("report_templates"), [template])
     report = rp.render_reports(kpi_rows(inp, forecast, daily, KEYS, baseline), templates).head()
-    if report is None:
-        raise ValueError(f"unknown template {template!r}")
     texts = [F.lit(report[name]).cast("string").alias(name) for name in ("subject", "body", *rp.PLACEHOLDERS)]
     messages = (inp.table("recipients").where("email IS NOT NULL")
                 .select(F.lit(COMPANY).alias(SERIES), "recipient_id", "email", *texts, day.alias("as_of")))

@@ -103,8 +103,6 @@ STATUS_SCHEMA = T.StructType([
 def outbox_rows(inp: Inputs, kpis: DataFrame, template: str, as_of=None) -> DataFrame:
     """Rendered, addressed report rows for every kpi row."""
     templates = rp.load_templates(inp.table("report_templates"), [template])
-    if not templates:
-        raise ValueError(f"unknown template {template!r}")
     rendered = rp.render_reports(kpis, templates, as_of)
     return rp.address_reports(rendered, inp.table("recipients"))
 
