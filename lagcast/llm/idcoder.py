@@ -25,9 +25,9 @@ import numpy as np
 
 MAGIC = b"LCT1"
 #: Ids in a block.
-BLOCK = 2048
+BLOCK = 1024
 #: Successors remembered for each order.
-SLOTS = 1024
+SLOTS = 512
 #: The range is shared in 2^12 parts between the predictions, and order 0's part in 2^18 between ids.
 SHARE_BITS, ID_BITS = 12, 18
 TOTAL_BITS = SHARE_BITS + ID_BITS

@@ -22,81 +22,165 @@ from pyspark.sql import functions as F
 
 from lagcast.llm import idcoder
 from lagcast.llm.store import documents
-from lagcast.llm.text import SLICE_BYTES, flat, prefix_sums, range_hash, ragged, text_slices
+from lagcast.llm.text import SLICE_BYTES, flat, mix, ragged, text_slices
 from lagcast.session import new_run_dir
 
 #: Id put behind each document.
 END_ID = 2
 #: Ids in a segment; a longer document has a segment of its own.
 SEGMENT = 4_000_000
-#: Distinct pieces of text whose ids a worker remembers.
-REMEMBERED = 3_000_000
+#: Places for pieces of text whose ids a worker remembers (a power of two), and ids held for them.
+REMEMBERED = 1 << 21
+IDS_HELD = 24_000_000
+#: Longest piece remembered, in bytes; longer ones seldom come again.
+SHORT = 24
 
 _BYTES = np.arange(256)
 _BLANK = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
+_LETTER_OR_DIGIT = np.array([chr(b).isalnum() and b < 0x80 for b in range(256)])
+_PUNCTUATION = (_BYTES > 0x20) & (_BYTES < 0x7F) & ~_LETTER_OR_DIGIT & (_BYTES != ord("'"))
 #: Last two UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_BLANK = np.zeros(1 << 16, bool)
 for _code in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000):
     _WIDE_BLANK[int.from_bytes(chr(_code).encode()[-2:], "big")] = True
+_MASKS = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts can be cut without changing their ids: before white space that follows other characters.
+    """Where texts can be cut without changing their ids.
 
-    This holds for byte-level vocabularies whose words carry the blank before them and
-    which never look back across it.
+    These places are before white space that follows other characters, and before ASCII
+    punctuation other than an apostrophe that follows an ASCII letter or digit.  This holds for
+    byte-level vocabularies whose words are runs of letters or digits with the blank before them
+    and which never look back across their start.
     """
     cut = _BLANK[data]
     before = np.zeros(len(data), bool)
     before[1:] = cut[:-1]
     before[2:] |= _WIDE_BLANK[data[:-2].astype(np.int64) << 8 | data[1:-1]]
     cut &= ~before
+    cut[1:] |= _PUNCTUATION[data[1:]] & _LETTER_OR_DIGIT[data[:-1]]
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(cut)
 
 
 class TextEncoder:
-    """Token ids of texts; a piece that came before is looked up, not encoded again."""
+    """Token ids of texts; a short piece that came before is looked up, not encoded again.
+
+    The memory is a table with one place per hash.  A place holds a piece's own bytes, so
+    ids are reused for equal bytes only, and a new piece takes the place of an old one.
+    """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        #: Bytes that each id stands for; in a byte-level vocabulary a character of a token is a byte.
+        self.width = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.width[number] = len(token)
+        #: Special tokens, which texts must not be cut in.
+        self.whole = []
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.whole.append(token.content.encode())
+            self.width[number] = len(self.whole[-1])
         self.forget()
 
     def forget(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
-        self.first, self.length, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.uint32)
+        self.words = [np.zeros(REMEMBERED, np.uint64) for _ in range(SHORT // 8)]
+        self.size = np.zeros(REMEMBERED, np.int32)
+        self.first, self.count = np.zeros(REMEMBERED, np.int64), np.zeros(REMEMBERED, np.int32)
+        self.held, self.ids = 0, np.zeros(1 << 20, np.uint32)
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and how many each text has with it."""
+        if self.held > IDS_HELD:
+            self.forget()
         data, offsets = flat(column)
+        raw = data.tobytes()
         starts = piece_starts(data, offsets)
-        ends = np.append(starts[1:], len(data))
-        keys, sample, which = np.unique(range_hash(prefix_sums(data), starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) > REMEMBERED:
-            self.forget()
-        at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
-        new = np.flatnonzero(self.keys[at] != keys) if len(self.keys) else np.arange(len(keys))
+        for token in self.whole:
+            at = raw.find(token)
+            while at >= 0:  # seldom: a text that spells out a special token
+                starts = np.delete(starts, slice(*np.searchsorted(starts, [at + 1, at + len(token)])))
+                at = raw.find(token, at + 1)
+        size = np.diff(np.append(starts, len(data))).astype(np.int32)
+        words = _leading_words(data, starts, size)
+        place = (mix(words[0] ^ words[1] * _ODD[0] ^ words[2] * _ODD[1] ^ size.astype(np.uint64)) & np.uint64(REMEMBERED - 1)).astype(np.int64)
+        known = (self.size[place] == size) & (size <= SHORT)
+        for held, own in zip(self.words, words):
+            known &= held[place] == own
+        first, count = self.first[place], self.count[place]
+        new = np.flatnonzero(~known)
         if len(new):
-            raw = data.tobytes()
-            pieces = [raw[a:b].decode() for a, b in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            length = np.fromiter(map(len, found), np.int32, len(found))
-            every = np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum()))
-            place = np.searchsorted(self.keys, keys[new])
-            self.first = np.insert(self.first, place, len(self.ids) + np.cumsum(length) - length)
-            self.length = np.insert(self.length, place, length)
-            self.keys = np.insert(self.keys, place, keys[new])
-            self.ids = np.concatenate([self.ids, every])
-            at = np.searchsorted(self.keys, keys)
-        at = at[which]
-        length = self.length[at]
-        ids = self.ids[ragged(self.first[at], length)]
-        upto = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])[np.searchsorted(starts, offsets)]
+            numbers: dict[bytes, int] = {}
+            which = np.array([numbers.setdefault(raw[a:b], len(numbers))
+                              for a, b in zip(starts[new].tolist(), (starts[new] + size[new]).tolist())])
+            sample = np.zeros(len(numbers), np.int64)
+            sample[which] = new
+            found_first, found_count = self._encode_pieces(
+                list(numbers), size[sample], _can_be_joined(data, starts[sample], size[sample]))
+            first[new], count[new] = found_first[which], found_count[which]
+            short = new[size[new] <= SHORT]
+            at = place[short]
+            for held, own in zip(self.words, words):
+                held[at] = own[short]
+            self.size[at], self.first[at], self.count[at] = size[short], first[short], count[short]
+        ids = self.ids[ragged(first, count)]
+        upto = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])[np.searchsorted(starts, offsets)]
         return np.insert(ids, upto[1:], end_id), np.diff(upto) + 1
 
+    def _encode_pieces(self, pieces: list[bytes], size: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` the ids of each piece start, and how many there are.
+
+        The pieces marked in ``joined`` go through the library as one text, as if they stood in
+        it side by side; the bytes that each id stands for tell them apart.
+        """
+        first, count = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int32)
+        together, alone = np.flatnonzero(joined), np.flatnonzero(~joined)
+        if len(together):
+            ids = np.array(self._library([b"".join([pieces[k] for k in together.tolist()])])[0], np.uint32)
+            upto, ends = np.cumsum(self.width[ids]), np.cumsum(size[together])
+            last = np.searchsorted(upto, ends)
+            if last[-1] == len(ids) - 1 and (upto[last] == ends).all():
+                count[together] = np.diff(last, prepend=-1)
+                first[together] = self._keep(ids) + last + 1 - count[together]
+            else:  # some id stands for other bytes than its own
+                alone = np.arange(len(pieces))
+        if len(alone):
+            found = self._library([pieces[k] for k in alone.tolist()])
+            count[alone] = np.fromiter(map(len, found), np.int32, len(found))
+            start = self._keep(np.fromiter(chain.from_iterable(found), np.uint32, int(count[alone].sum())))
+            first[alone] = start + np.cumsum(count[alone]) - count[alone]
+        return first, count
+
+    def _library(self, texts: list[bytes]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+
+    def _keep(self, ids: np.ndarray) -> int:
+        """Append ``ids`` to those held and return where they start."""
+        start, self.held = self.held, self.held + len(ids)
+        if self.held > len(self.ids):
+            self.ids = np.concatenate([self.ids[:start], np.zeros(self.held, np.uint32)])
+        self.ids[start:self.held] = ids
+        return start
+
+
+def _can_be_joined(data: np.ndarray, starts: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Pieces that begin with white space and end with something else: side by side they keep their ids."""
+    last = starts + size - 1
+    wide = _WIDE_BLANK[data[np.maximum(last - 1, 0)].astype(np.int64) << 8 | data[last]]
+    return _BLANK[data[starts]] & ~_BLANK[data[last]] & ~wide
+
+
+def _leading_words(data: np.ndarray, starts: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+    """The first ``SHORT`` bytes of each piece as 64-bit words, with zeros behind its end."""
+    padded = np.concatenate([data, np.zeros(SHORT + 8, np.uint8)])
+    at_any_byte = np.ndarray(len(data) + SHORT, "<u8", padded, strides=(1,))
+    return [at_any_byte[starts + k] & _MASKS[np.clip(size - k, 0, 8)] for k in range(0, SHORT, 8)]
+
 
 _encoders: dict[int, TextEncoder] = {}
 

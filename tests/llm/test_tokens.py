@@ -31,7 +31,7 @@ def test_a_damaged_block_is_noticed():
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from(list("ab'sé1 .\n\t\r\x0b\x1c\x85\xa0 　 ÀÉ😀|<>endoftx")), max_size=40), min_size=1))
+@given(st.lists(st.text(alphabet=st.sampled_from(list("ab'sé1 .,_\n\t\r\x0b\x1c\x85\xa0 　 ÀÉ😀|<>endoftx")), max_size=40), min_size=1))
 def test_pieces_give_the_ids_of_whole_texts(texts):
     import pyarrow as pa
 
@@ -64,3 +64,17 @@ def test_odd_rows_and_empty_tables(spark, odd_documents, no_documents, vocabular
     write_tokens(odd_documents, vocabulary, folder + "/odd")
     write_tokens(no_documents, vocabulary, folder + "/none")
     assert read_tokens(spark, folder + "/odd").count() == 5 and read_tokens(spark, folder + "/none").count() == 0
+
+
+def test_texts_that_collide_under_polynomial_hashes_keep_their_own_ids():
+    import pyarrow as pa
+
+    one = "a"  # the Thue-Morse sequence and its complement
+    while len(one) < 1024:
+        one += one.translate(str.maketrans("ab", "ba"))
+    both = [one, one.translate(str.maketrans("ab", "ba")), " " + one[:20], " " + one[20:40]]
+    encoder = TextEncoder(vocabulary_text())
+    for _ in range(2):
+        ids, lengths = encoder.encode(pa.array(both, pa.string()), 2)
+        for text, part in zip(both, np.split(ids, np.cumsum(lengths)[:-1])):
+            assert part.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [2]
