@@ -75,23 +75,41 @@ def candidate_series(daily: DataFrame, current: DataFrame, as_of_dates: DataFram
 
 
 def history_state(daily: DataFrame, origins: DataFrame, keys: list[str] = ORIGIN) -> DataFrame:
-    """Per origin: ``history_rows`` before ``as_of``, their ``n_facts`` and the
+    """Per origin with history: ``history_rows`` before ``as_of``, their ``n_facts`` and the
     trailing ``window`` of the last ``30 + lag_offset`` rows, oldest first.
 
-    The join, the window and the aggregate share one hash partitioning on the
-    series key, so the daily rows are shuffled once.
+    Each series becomes one array of its days, which every origin cuts at its
+    own date.  So the daily rows are shuffled once and not repeated per
+    origin: the work grows with the history plus the origins.
     """
-    hist = (daily.join(origins, SERIES)
-            .where(F.col("report_date") < F.col("as_of")))
-    w = Window.partitionBy(*keys).orderBy(F.col("report_date").desc())
-    ranked = hist.withColumn("rn", F.row_number().over(w))
-    in_window = F.col("rn") <= F.lit(N_LAGS) + F.col("lag_offset")
-    aggs = [F.count("*").alias("history_rows"),
-            F.sort_array(F.collect_list(F.when(in_window, F.struct("report_date", "revenue", "flag"))))
-            .alias("window")]
-    if "n_rows" in daily.columns:
-        aggs.append(F.sum("n_rows").alias("n_facts"))
-    return ranked.groupBy(*keys).agg(*aggs)
+    series = [k for k in keys if k not in ("as_of", "lag_offset")]
+    values = ["report_date", "revenue", "flag"]
+    counted = "n_rows" in daily.columns
+    if counted:
+        so_far = Window.partitionBy(*series).orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
+        daily = daily.withColumn("n_facts", F.sum("n_rows").over(so_far))
+        values.append("n_facts")
+    days = daily.groupBy(*series).agg(F.sort_array(F.collect_list(F.struct(*values))).alias("days"))
+    size = F.lit(N_LAGS) + F.col("lag_offset")
+    past = (origins.join(days, SERIES).withColumn("history_rows", rows_before("days", "as_of")).where("history_rows > 0"))
+    window = F.slice("days", F.greatest(F.col("history_rows") - size, F.lit(0)) + 1, F.least(F.col("history_rows"), size))
+    cut = F.transform(window, lambda d: F.struct(*[d[v].alias(v) for v in values[:3]]))
+    facts = [F.element_at("days", F.col("history_rows"))["n_facts"].alias("n_facts")] if counted else []
+    return past.select(*keys, F.col("history_rows").cast("bigint").alias("history_rows"), cut.alias("window"), *facts)
+
+
+def rows_before(days: str, day: str) -> Column:
+    """How many of the dated ``days``, sorted by ``report_date``, lie before ``day``, by binary search."""
+    def halve(span, _):
+        middle = F.floor((span["low"] + span["high"]) / 2).cast("int")
+        earlier = F.get(F.col(days), middle)["report_date"] < F.col(day)
+        return (F.when(span["low"] >= span["high"], span)
+                .when(earlier, F.struct((middle + 1).alias("low"), span["high"].alias("high")))
+                .otherwise(F.struct(span["low"].alias("low"), middle.alias("high"))))
+
+    # 2^20 days are more than any calendar holds.
+    start = F.struct(F.lit(0).alias("low"), F.size(days).alias("high"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(20)), start, halve)["low"]
 
 
 def window_complete(window: Column, lag_offset: Column) -> Column:

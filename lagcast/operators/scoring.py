@@ -51,9 +51,11 @@ def score_networks(features: DataFrame, networks: DataFrame) -> DataFrame:
     models = {r["model_id"]: r.asDict() for r in networks.collect()}  # one row per segment
 
     def predict(model: dict, x: np.ndarray) -> np.ndarray:
-        scaled = (x - np.array(model["m_x_center"])) / np.array(model["m_x_scale"])
-        i, g, o = (dense_layer(scaled, model[f"m_{gate}_rows"]) for gate in "igo")
-        return dense_layer(o * np.tanh(i * g), [model["m_head"]])[:, 0] * model["m_y_scale"] + model["m_y_center"]
+        h = (x - np.array(model["m_x_center"])) / np.array(model["m_x_scale"])
+        for layer in model["m_layers"]:
+            i, g, o = (dense_layer(h, layer[gate]) for gate in "igo")
+            h = o * np.tanh(i * g)
+        return dense_layer(h, [model["m_head"]])[:, 0] * model["m_y_scale"] + model["m_y_center"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagcast import N_LAGS, SERIES
-from lagcast.functions.networks import network_output, scale, unscale
+from lagcast.functions.networks import scale, stacked_output, unscale
 from lagcast.operators import forecast as fc
 from lagcast.operators import whole_series
 from lagcast.operators.forecast import (candidate_series, forecast_trees, readiness, runs_for,
@@ -231,8 +231,7 @@ def unscale_predictions(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon
     """Each segment network's first-step output, raw and back in revenue units."""
     inp = Inputs(spark, data_dir, segments=True)
     rows = _first_segment_rows(inp, as_of, horizon, lag_offset, inp.networks())
-    raw = network_output(F.col("scaled"), F.col("m_i_rows"), F.col("m_g_rows"), F.col("m_o_rows"),
-                         F.col("m_head"))
+    raw = stacked_output(F.col("scaled"), F.col("m_layers"), F.col("m_head"))
     return (rows.withColumn("raw", raw)
             .select(SERIES, "segment", "raw",
                     unscale(F.col("raw"), F.col("m_y_center"), F.col("m_y_scale")).alias("unscaled")))

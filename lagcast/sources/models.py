@@ -50,24 +50,23 @@ def scan_model_tables(tree_models: DataFrame, tree_nodes: DataFrame,
 def pack_networks(network_weights: DataFrame, scalers: DataFrame, prefix: str = "m_") -> DataFrame:
     """One row per network model with gate rows split out, ready to broadcast.
 
-    Columns: ``model_id`` and, prefixed with ``prefix``: ``i_rows``, ``g_rows``,
-    ``o_rows`` (layer-0 gate rows sorted by unit), ``head`` (the dense row),
-    ``x_center``, ``x_scale`` (zeros stored as 1), ``y_center``, ``y_scale``.
-    Models without a scaler are left out, as they cannot be served.
+    Columns: ``model_id`` and, prefixed with ``prefix``: ``layers`` (per recurrent
+    layer, in order, its gate rows ``i``, ``g`` and ``o`` sorted by unit), ``head``
+    (the dense row), ``x_center``, ``x_scale`` (zeros stored as 1), ``y_center``,
+    ``y_scale``.  Models without a scaler are left out, as they cannot be served.
     """
-    layers = (network_weights.dropDuplicates(["model_id", "layer", "gate", "unit"])
-              .groupBy("model_id")
-              .agg(F.sort_array(F.collect_list(F.struct(*LAYER_FIELDS))).alias("layers")))
+    rows = network_weights.dropDuplicates(["model_id", "layer", "gate", "unit"])
+    own = F.struct(*LAYER_FIELDS)
 
     def gate(name):
-        return F.filter("layers", lambda e: (e["layer"] == 0) & (e["gate"] == name))
+        return F.sort_array(F.collect_list(F.when(F.col("gate") == name, own))).alias(name)
 
+    layers = (rows.where(F.col("gate").isin("i", "g", "o")).groupBy("model_id", "layer").agg(gate("i"), gate("g"), gate("o"))
+              .groupBy("model_id").agg(F.sort_array(F.collect_list(F.struct("layer", "i", "g", "o"))).alias("layers")))
+    heads = rows.where("gate = 'dense'").groupBy("model_id").agg(F.min(own).alias("head"))
     p = prefix
-    return (layers.join(scalers, "model_id")
-            .select("model_id",
-                    gate("i").alias(p + "i_rows"), gate("g").alias(p + "g_rows"),
-                    gate("o").alias(p + "o_rows"),
-                    F.element_at(F.filter("layers", lambda e: e["gate"] == "dense"), 1).alias(p + "head"),
+    return (layers.join(heads, "model_id", "left").join(scalers, "model_id")
+            .select("model_id", F.col("layers").alias(p + "layers"), F.col("head").alias(p + "head"),
                     F.col("x_center").alias(p + "x_center"),
                     _zero_scale_as_one().alias(p + "x_scale"),
                     F.col("y_center").alias(p + "y_center"), F.col("y_scale").alias(p + "y_scale")))

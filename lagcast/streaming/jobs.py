@@ -75,7 +75,12 @@ def streaming_daily_revenue(spark: SparkSession, data_dir: str, out_dir: str | N
 def streaming_run_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            pattern: str = "run_requests*.parquet") -> DataFrame:
     """Serve run requests as their files arrive, each served request's forecast
-    written exactly once; facts, plans and models are read as static tables."""
+    written exactly once; facts, plans and models are read as static tables.
+
+    Of copies of a request the earliest counts.  If it arrives after a later
+    one has been served, it is served too and takes over: rows of requests
+    that have turned out to be retries are not returned.
+    """
     out_dir = out_dir or new_run_dir(spark, "streaming_run_requests")
     inp = Inputs(spark, data_dir)
     daily = inp.daily(with_counts=True)
@@ -102,5 +107,8 @@ def streaming_run_requests(spark: SparkSession, data_dir: str, out_dir: str | No
     query = (stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
              .foreachBatch(serve_batch).trigger(availableNow=True).start())
     query.awaitTermination()
+    seen = read_or_empty(spark, seen_path, SEEN_SCHEMA).drop("batch")
+    earliest = request_status(seen, tree_models).where("status = 'pending'").select("request_id")
     return (commit_log.read_committed(spark, out_dir, FORECAST_SCHEMA, STATUS_SCHEMA)
+            .join(earliest, "request_id", "left_semi")
             .select("request_id", SERIES, "step", "forecast_date", "forecast"))

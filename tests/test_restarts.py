@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lagcast.operators.series import daily_revenue
@@ -76,3 +77,23 @@ def test_incremental_runs_equal_a_full_rollup(spark):
     assert_same_rows(spark_frame(incremental.read_daily(spark, out)), spark_frame(expected))
     incremental.update_daily(spark, raw, out, hi)
     assert_same_rows(spark_frame(incremental.read_daily(spark, out)), spark_frame(daily_revenue(raw)))
+
+
+def test_the_earliest_copy_of_a_request_counts_in_any_file_order(spark):
+    source, out = scratch(), scratch()
+    for name in os.listdir(folder("sf0.001")):
+        if not name.startswith("run_requests"):
+            os.symlink(os.path.join(folder("sf0.001"), name), os.path.join(source, name))
+    requests_table = spark.read.parquet(folder("sf0.01") + "/run_requests.parquet")
+    # Made-up requests: the later copy, request 2, comes in the first file.
+    one = (spark.range(1).selectExpr("1L AS request_id", "DATE '2023-09-27' AS as_of", "CAST(NULL AS string) AS series_id", "31 AS horizon",
+                                     "1 AS lag_offset", "'before' AS baseline", "'tree' AS forecaster", "'gbt_total_a' AS model_id",
+                                     "TIMESTAMP '2023-09-27 08:00:00' AS requested_at").select(*requests_table.columns))
+    later = one.withColumn("request_id", F.lit(2).cast("long")).withColumn("requested_at", F.lit("2023-09-27 09:00:00").cast("timestamp"))
+    pq.write_table(later.toArrow(), f"{source}/run_requests_1.parquet")
+    first = streaming.streaming_run_requests(spark, source, out)
+    assert {r.request_id for r in first.select("request_id").distinct().collect()} == {2}
+    pq.write_table(one.toArrow(), f"{source}/run_requests_2.parquet")
+    got = streaming.streaming_run_requests(spark, source, out)
+    pq.write_table(one.unionByName(later).toArrow(), f"{source}/run_requests.parquet")
+    assert_same_rows(spark_frame(got), spark_frame(requests.serve_run_requests(spark, source)))
