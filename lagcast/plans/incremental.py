@@ -12,13 +12,18 @@ from lagcast.operators.facts import clean_facts
 from lagcast.operators.series import daily_rollup
 from lagcast.plans.inputs import Inputs
 from lagcast.session import new_run_dir
-from lagcast.sources.day_store import read_or_empty
+from lagcast.sources.day_store import add_rows, read_days, read_or_empty, replace_days
 
 DAILY_TABLE = T.StructType([
     T.StructField(SERIES, T.StringType()), T.StructField("report_date", T.DateType()),
     T.StructField("revenue", T.DoubleType()), T.StructField("flag", T.BooleanType()),
     T.StructField("month", T.DateType()),
 ])
+FACT_TABLE = T.StructType([
+    T.StructField("row_id", T.LongType()), T.StructField(SERIES, T.StringType()),
+    T.StructField("report_date", T.DateType()), T.StructField("revenue", T.DoubleType()),
+    T.StructField("flag", T.BooleanType()), T.StructField("month", T.DateType()),
+])
 STATE = T.StructType([T.StructField("run", T.LongType()), T.StructField("cutoff", T.TimestampType())])
 
 
@@ -29,38 +34,38 @@ def last_cutoff(spark: SparkSession, table_dir: str):
 
 
 def update_daily(spark: SparkSession, raw: DataFrame, table_dir: str, cutoff) -> None:
-    """Merge export rows loaded after the last cutoff and up to ``cutoff`` into
-    the daily table at ``<table_dir>/daily`` (partitioned by month).
+    """Merge export rows loaded after the last cutoff and up to ``cutoff`` into the daily table.
 
-    Only days touched by the new rows are recomputed, each from all its rows
-    loaded up to ``cutoff``, so repeated rows still count once and a rerun of
-    a failed run gives the same table.  The cutoff is stored last, so a
-    restart resumes after the last completed run.
+    New rows are cleaned and added to ``<table_dir>/facts``.  The days they touch are then added up
+    again from there and replaced in ``<table_dir>/daily``; both are kept by month.  So a run reads
+    the new part of the export and the months it touches, never the whole export.  Repeated
+    rows count once, also those repeated in a later run.  The cutoff is stored last: a run that
+    failed is simply run again.
     """
     prev, run = last_cutoff(spark, table_dir)
     upto = F.lit(cutoff).cast("timestamp")
-    loaded = raw.where(F.col("loaded_at") <= upto)
-    fresh = loaded if prev is None else loaded.where(F.col("loaded_at") > F.lit(prev))
-    cols = ["row_id", SERIES, "report_date", "revenue", "flag"]
-    touched = clean_facts(fresh, cols).select(SERIES, "report_date").distinct().checkpoint()
-    recomputed = (daily_rollup(clean_facts(loaded, cols).join(touched, [SERIES, "report_date"],
-                                                               "left_semi"), [SERIES])
-                  .select(SERIES, "report_date", "revenue", "flag"))
-    months = touched.select(month_start("report_date").alias("month")).distinct()
-    existing = read_or_empty(spark, f"{table_dir}/daily", DAILY_TABLE)
-    kept = (existing.join(months, "month", "left_semi")
-            .join(touched, [SERIES, "report_date"], "left_anti").drop("month"))
-    stage = f"{table_dir}/stage/run={run + 1}"
-    (kept.unionByName(recomputed).withColumn("month", month_start("report_date"))
-     .write.mode("overwrite").parquet(stage))
-    (spark.read.schema(DAILY_TABLE).parquet(stage).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{table_dir}/daily"))
+    fresh = raw.where(F.col("loaded_at") <= upto)
+    if prev is not None:
+        fresh = fresh.where(F.col("loaded_at") > F.lit(prev))
+    columns = FACT_TABLE.fieldNames()
+    new = add_rows(clean_facts(fresh, columns[:-1]).withColumn("month", month_start("report_date")), f"{table_dir}/facts", "month")
+    touched = new.select(SERIES, "report_date").distinct()
+    # A short list of months, by which both tables are pruned.
+    months = [r[0] for r in new.select("month").distinct().collect()]
+    in_months = F.col("month").isin(months) if months else F.lit(False)
+    facts = read_days(spark, f"{table_dir}/facts", FACT_TABLE, "month").where(in_months).distinct()
+    recomputed = daily_rollup(facts.join(touched, [SERIES, "report_date"], "left_semi"), [SERIES])
+    kept = (read_days(spark, f"{table_dir}/daily", DAILY_TABLE, "month").where(in_months)
+            .join(touched, [SERIES, "report_date"], "left_anti"))
+    replace_days(kept.unionByName(recomputed.withColumn("month", month_start("report_date")).select(*DAILY_TABLE.fieldNames())),
+                 f"{table_dir}/daily", partition="month")
     (spark.createDataFrame([(run + 1,)], "run long").withColumn("cutoff", upto)
      .write.mode("append").parquet(f"{table_dir}/state"))
 
 
 def read_daily(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (spark.read.schema(DAILY_TABLE).parquet(f"{table_dir}/daily")
+    """The current daily table."""
+    return (read_days(spark, f"{table_dir}/daily", DAILY_TABLE, "month")
             .select(SERIES, "report_date", "revenue", "flag"))
 
 

@@ -45,22 +45,23 @@ def replace_days(rows: DataFrame, path: str, days: Iterable[str] = (), partition
     _write(rows, path, {str(d) for d in days}, partition, added=False)
 
 
-def add_rows(rows: DataFrame, path: str, partition: str = "as_of") -> None:
-    """Write ``rows`` below ``path`` beside those already there for their days."""
-    _write(rows, path, set(), partition, added=True)
+def add_rows(rows: DataFrame, path: str, partition: str = "as_of") -> DataFrame:
+    """Write ``rows`` below ``path`` beside those already there for their days; returns them read back."""
+    return _write(rows, path, set(), partition, added=True)
 
 
-def _write(rows: DataFrame, path: str, days: set[str], partition: str, added: bool) -> None:
+def _write(rows: DataFrame, path: str, days: set[str], partition: str, added: bool) -> DataFrame:
     spark = rows.sparkSession
     version = uuid.uuid4().hex
     folder = f"{path}/versions/version={version}"
     rows.write.partitionBy(partition).parquet(folder)
-    written = spark.read.schema(rows.schema).parquet(folder).select(F.col(partition).cast("string")).distinct()
-    filled = {r[0] for r in written.collect()}
+    written = spark.read.schema(rows.schema).parquet(folder)
+    filled = {r[0] for r in written.select(F.col(partition).cast("string")).distinct().collect()}
     last = read_or_empty(spark, f"{path}/switches", SWITCHES).agg(F.max("number")).head()[0] or 0
     records = [(day, version, day in filled, added, last + 1) for day in sorted(filled | days)]
     if records:
         spark.createDataFrame(records, SWITCHES).coalesce(1).write.mode("append").parquet(f"{path}/switches")
+    return written
 
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType, partition: str = "as_of") -> DataFrame:

@@ -75,7 +75,8 @@ def test_incremental_runs_equal_a_full_rollup(spark):
     incremental.update_daily(spark, raw, out, mid)  # a rerun of the same run
     expected = daily_revenue(raw.where(F.col("loaded_at") <= mid))
     assert_same_rows(spark_frame(incremental.read_daily(spark, out)), spark_frame(expected))
-    incremental.update_daily(spark, raw, out, hi)
+    # Later runs see only rows loaded since; the rest comes from the table of clean facts.
+    incremental.update_daily(spark, raw.where(F.col("loaded_at") > mid), out, hi)
     assert_same_rows(spark_frame(incremental.read_daily(spark, out)), spark_frame(daily_revenue(raw)))
 
 
