@@ -25,11 +25,20 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(saved(ids.select("doc_id"), "pipeline"), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one that no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that the quality classifier, fitted to the table ``labels``, rejects."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    scored = score_quality(docs, fit_quality(docs, labels), "_score", "_accepted")
-    return scored.where("_accepted = 1").select(*docs.columns)
+    accepted = _unused(docs, "accepted")
+    scored = score_quality(docs, fit_quality(docs, labels), _unused(docs, "score"), accepted)
+    return scored.where(F.col(accepted) == 1).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,12 +48,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """
     if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
         return _without(docs, similar_documents(docs, count_links=False).where("component_id < doc_id"))
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), count_links=False).select(
-        F.col("doc_id").alias("_row"), "component_id").distinct()
-    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
-            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("one")).select("one._row"))
-    return (rows.join(saved(kept, "pipeline"), "_row", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns))
+    row = _unused(docs, "row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = similar_documents(rows.select(F.col(row).alias("doc_id"), "text"), count_links=False).select(
+        F.col("doc_id").alias(row), "component_id").distinct()
+    kept = (rows.select(row, "doc_id").join(groups, row).groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("one")).select(f"one.{row}"))
+    return (rows.join(saved(kept, "pipeline"), row, "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
