@@ -29,3 +29,12 @@ def test_every_stage_takes_odd_rows(spark, odd_documents, no_documents, data_dir
     for docs in (odd_documents, no_documents):
         for _, stage in corpus_pipeline.STAGES:
             stage(spark, docs, data_dir).count()
+
+
+def test_columns_with_any_name_survive(spark, corpus, odd_documents, data_dir):
+    for docs in (corpus, odd_documents):
+        named = docs.selectExpr("*", "'kept' AS _score", "'kept' AS accepted", "'kept' AS row")
+        for _, stage in corpus_pipeline.STAGES[:2]:
+            left = stage(spark, named, data_dir)
+            assert left.columns == named.columns
+            assert all(r["_score"] == r["accepted"] == r["row"] == "kept" for r in left.collect())
