@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lagcast.llm import idcoder
 from lagcast.llm.store import documents
-from lagcast.llm.text import SLICE_BYTES, flat, mix, ragged, text_slices
+from lagcast.llm.text import flat, mix, ragged, text_slices
 from lagcast.session import new_run_dir
 
 #: Id put behind each document.
@@ -90,8 +90,8 @@ class TextEncoder:
 
     def forget(self) -> None:
         self.words = [np.zeros(REMEMBERED, np.uint64) for _ in range(SHORT // 8)]
-        self.size = np.zeros(REMEMBERED, np.int32)
-        self.first, self.count = np.zeros(REMEMBERED, np.int64), np.zeros(REMEMBERED, np.int32)
+        self.size, self.count = np.zeros(REMEMBERED, np.uint8), np.zeros(REMEMBERED, np.uint8)  # at most SHORT
+        self.first = np.zeros(REMEMBERED, np.uint32)
         self.held, self.ids = 0, np.zeros(1 << 20, np.uint32)
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +112,7 @@ class TextEncoder:
         known = (self.size[place] == size) & (size <= SHORT)
         for held, own in zip(self.words, words):
             known &= held[place] == own
-        first, count = self.first[place], self.count[place]
+        first, count = self.first[place].astype(np.int64), self.count[place].astype(np.int32)
         new = np.flatnonzero(~known)
         if len(new):
             numbers: dict[bytes, int] = {}
@@ -209,7 +209,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = END_
                  pa.array([lengths.tolist()], pa.list_(pa.int64())), pa.array([idcoder.encode(ids)], pa.binary())],
                 ["shard", "segment", "n_ids", "doc_ids", "lengths", "ids"])
 
-        for part in text_slices(batches, limit=2 * SLICE_BYTES):
+        for part in text_slices(batches):
             shard = part.column("shard")[0].as_py()
             ids, lengths = encoder.encode(part.column("text"), end_id)
             held.append((ids, lengths, np.array(part.column("doc_id").to_pylist(), object)))
