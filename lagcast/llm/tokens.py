@@ -28,7 +28,7 @@ from lagcast.session import new_run_dir
 #: Id put behind each document.
 END_ID = 2
 #: Ids in a segment; a longer document has a segment of its own.
-SEGMENT = 4_000_000
+SEGMENT = 2_000_000
 #: Places for pieces of text whose ids a worker remembers (a power of two), and ids held for them.
 REMEMBERED = 1 << 21
 IDS_HELD = 24_000_000
