@@ -4,9 +4,11 @@ Word characters of every operator here are told apart by ASCII characters
 only, and every byte of a longer UTF-8 sequence is 0x80 or above, so a cut
 made on bytes is the cut on code points.
 
-Hashes of byte ranges are differences of prefix sums (a polynomial modulo
-2^64 over random values per byte), so any word, phrase or window costs one
-subtraction once the sums of a slice exist.
+Hashes of byte ranges are differences of prefix sums (polynomials over random
+values per byte), so any word, phrase or window costs a few operations once the
+sums of a slice exist.  There are two sums, modulo 2^64 and modulo a prime:
+the first is wide, but some texts of a few hundred characters, made of two patterns in a
+certain order, agree in it for any base.  The second tells these apart.
 """
 
 from __future__ import annotations
@@ -32,7 +34,11 @@ NON_SPACE = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64)
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 0x4F6CDD1D
+_PRIME_VALUES = _VALUES >> np.uint64(34)
+_STEPS = {"up": _BASE, "down": _INVERSE, "prime up": _PRIME_BASE, "prime down": pow(_PRIME_BASE, -1, _PRIME)}
+_powers = {which: np.ones(1, np.uint64) for which in _STEPS}
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -77,13 +83,19 @@ def cut_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Word
     return Words(starts, ends, np.searchsorted(starts, offsets))
 
 
+def _folded(x: np.ndarray) -> np.ndarray:
+    """A smaller number that is equal modulo the prime; below 2^32 if ``x`` is below 2^62."""
+    return (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
+
+
 def _power(which: str, size: int) -> np.ndarray:
-    """Powers 0 to ``size`` of the base ("up") or of its inverse ("down")."""
-    if len(_powers[which]) <= size:
-        steps = np.full(max(size + 1, SLICE_BYTES + 4096), _BASE if which == "up" else _INVERSE, np.uint64)
-        steps[0] = 1
-        _powers[which] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[which]
+    """Powers 0 to ``size`` of a base ("up") or of its inverse ("down")."""
+    known = _powers[which]
+    while len(known) <= max(size, SLICE_BYTES + 4096):
+        more = known * np.uint64(pow(_STEPS[which], len(known), _PRIME if "prime" in which else 1 << 64))
+        known = np.concatenate([known, more % np.uint64(_PRIME) if "prime" in which else more])
+    _powers[which] = known
+    return known
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -93,17 +105,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Running sums from which ``range_hash`` takes the hash of any byte range."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * _power("up", len(data))[: len(data)], out=sums[1:])
+class Sums(NamedTuple):
+    """Running sums over bytes, from which ``range_hash`` takes the hash of any byte range."""
+
+    wide: np.ndarray
+    prime: np.ndarray
+
+
+def prefix_sums(data: np.ndarray) -> Sums:
+    """Running sums of ``data``, for texts of up to 2 GB together."""
+    sums = Sums(np.zeros(len(data) + 1, np.uint64), np.zeros(len(data) + 1, np.uint64))
+    np.cumsum(_VALUES[data] * _power("up", len(data))[: len(data)], out=sums.wide[1:])
+    np.cumsum(_folded(_PRIME_VALUES[data] * _power("prime up", len(data))[: len(data)]), out=sums.prime[1:])
     return sums
 
 
-def range_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def range_hash(sums: Sums, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the bytes in each range; equal bytes give equal hashes anywhere."""
-    down = _power("down", len(sums))
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    size = len(sums.wide)
+    wide = (sums.wide[ends] - sums.wide[starts]) * _power("down", size)[starts]
+    prime = _folded(_folded(sums.prime[ends] - sums.prime[starts])) * _power("prime down", size)[starts]
+    return mix(wide + prime % np.uint64(_PRIME) * np.uint64(_BASE))
 
 
 def run_hash(words: np.ndarray, width: int) -> np.ndarray:
