@@ -1,11 +1,14 @@
 """Document fingerprints from improbable features.
 
 Every 64-byte window of a text is ranked by how improbable its bytes are (their
-information content under the corpus's own byte-pair frequencies).  A window that is
+information content under a corpus's byte-pair frequencies).  A window that is
 the most improbable one in enough neighbourhoods, or in the whole text, is a feature;
 features go into a chain of Bloom filters in text order, a new filter whenever one is full.  Two
 fingerprints are compared by the bits that their filters share beyond what chance
 explains, so a likeness estimates the share of common text.
+
+Fingerprints can be compared if they were made with the same frequencies.  Keep a table
+of ``byte_pairs`` and pass it to later runs to compare new documents with old ones.
 """
 
 from __future__ import annotations
@@ -34,8 +37,8 @@ PROBES = 5
 _PROBE_BITS = FILTER_BITS.bit_length() - 1
 
 
-def byte_pair_information(docs: DataFrame) -> np.ndarray:
-    """Information content of each byte after each other, in 1/16 bits, over all texts of ``docs``."""
+def byte_pairs(docs: DataFrame) -> DataFrame:
+    """How often each two bytes follow each other in all texts of ``docs``: ``pair`` (256 * first + second) and ``n``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.int64)
         for part in text_slices(batches):
@@ -44,9 +47,13 @@ def byte_pair_information(docs: DataFrame) -> np.ndarray:
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int64()), pa.array(total[pair], pa.int64())], ["pair", "n"])
 
-    rows = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    return docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def byte_pair_information(pairs: DataFrame) -> np.ndarray:
+    """Information content of each byte after each other, in 1/16 bits, from ``byte_pairs``."""
     count = np.full((256, 256), 0.5)
-    for row in rows:  # 65,536 byte pairs at most
+    for row in pairs.collect():  # 65,536 byte pairs at most
         count[row.pair >> 8, row.pair & 255] += row.n
     return np.rint(-16 * np.log2(count / count.sum(axis=1, keepdims=True))).astype(np.int64).ravel()
 
@@ -154,19 +161,20 @@ def in_order(docs: DataFrame, parts: int) -> DataFrame:
                .select("bucket", F.lit(True).alias("marker"), F.lit(None).cast("long").alias("doc_id"), "text"))
     placed = docs.mapInArrow(place, "bucket long, doc_id long, text string")
     return (placed.select("bucket", F.lit(False).alias("marker"), "doc_id", "text").unionByName(markers)
-            .repartition(parts, "bucket").sortWithinPartitions("bucket", "marker", "doc_id", "text"))
+            .repartitionById(parts, F.col("bucket").cast("int")).sortWithinPartitions("bucket", "marker", "doc_id", "text"))
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Fingerprint of each whole text and of its edited text, and their likeness to each other.
 
     The edited text is ``edited_text`` of a row and its successor by ``doc_id`` (see
     ``in_order``).  Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint`` (base64), ``near_edited`` and ``near_next`` (likeness to the
-    edited text and to the successor).  A null text counts as empty.
+    edited text and to the successor).  A null text counts as empty.  ``pairs`` are saved
+    ``byte_pairs``; without them those of ``docs`` are counted.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    information = byte_pair_information(docs)
+    information = byte_pair_information(byte_pairs(docs) if pairs is None else pairs)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 

@@ -3,7 +3,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 
-from lagcast.llm.digests import features, fingerprint_documents, fingerprints, likeness
+from lagcast.llm.digests import byte_pairs, features, fingerprint_documents, fingerprints, likeness
 
 
 def test_edited_texts_and_likeness(corpus, texts):
@@ -37,5 +37,13 @@ def test_texts_that_repeat_with_a_short_period_have_features():
     assert not len(features(pa.array([""], pa.large_string()), information)[0])
 
 
+def test_saved_byte_pairs_make_fingerprints_of_different_tables_comparable(corpus, tmp_path):
+    path = str(tmp_path / "pairs")
+    byte_pairs(corpus).write.parquet(path)
+    every = {r.doc_id: r.fingerprint for r in fingerprint_documents(corpus).collect()}
+    part = fingerprint_documents(corpus.where("doc_id >= 90"), corpus.sparkSession.read.parquet(path)).collect()
+    assert part and all(r.fingerprint == every[r.doc_id] for r in part)
+
+
 def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     assert fingerprint_documents(odd_documents).count() == 5 and fingerprint_documents(no_documents).count() == 0
