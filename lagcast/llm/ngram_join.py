@@ -26,14 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagcast.llm.components import components
-from lagcast.llm.prefilter import marked, only_listed
+from lagcast.llm.prefilter import only_listed
 from lagcast.llm.store import documents, saved
 from lagcast.llm.text import LOWER, NON_SPACE, cut_words, flat, prefix_sums, range_hash, run_hash, text_slices
 
 #: Words in an n-gram and the least similarity in percent.
 WIDTH = 5
 PERCENT = 80
-#: Slots in which list lengths are counted.  Lists that share a slot count together; this affects speed only.
+#: Slots in which list lengths are counted.  Lists that share a slot count together, so in a large corpus only
+#: lists far above the average stand out as long.  Any order of the lists gives the same links.
 LENGTH_BITS = 18
 #: Documents compared with one copy of a set.
 GROUP = 500
@@ -103,11 +104,11 @@ def list_lengths(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def short_lists(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` (size of the set), ``own``, ``digest`` of the set and ``lists``, its shortest inverted lists.
+    """``doc_id``, ``n`` (size of the set), ``digest`` of the set and ``lists``, its shortest inverted lists.
 
     A partner shares at least T = ceil(percent / 100 * n) n-grams, so it misses n - T lists at
     most and occurs in one of any n - T + 1.  ``lists`` goes from short to long, in an order that
-    is the same for all documents; ``own`` counts n-grams that no other document has.
+    is the same for all documents.
     """
     lengths = docs.sparkSession.sparkContext.broadcast(list_lengths(docs, width))
 
@@ -116,56 +117,47 @@ def short_lists(docs: DataFrame, width: int, percent: int) -> DataFrame:
             grams, bounds = ngram_sets(part.column("text"), width)
             longest_last = (np.minimum(lengths.value[_slot(grams)], (1 << 24) - 1).astype(np.uint64) << np.uint64(40)
                             | grams & np.uint64((1 << 40) - 1))
-            digests, lists, own = [], [], []
+            digests, lists = [], []
             for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
                 digests.append(set_digest(grams[a:b]))
                 take = (b - a) - (percent * (b - a) + 99) // 100 + 1 if b > a else 0
                 order = np.argsort(longest_last[a:b], kind="stable")[:take]
                 lists.append(grams[a:b][order].view(np.int64))
-                own.append(int((longest_last[a:b] < np.uint64(2 << 40)).sum()))
             at = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), pa.array(own, pa.int64()),
+                [part.column("doc_id"), pa.array(np.diff(bounds), pa.int64()),
                  pa.array(digests, pa.binary()), pa.ListArray.from_arrays(at, pa.array(np.concatenate([np.zeros(0, np.int64), *lists])))],
-                ["doc_id", "n", "own", "digest", "lists"])
+                ["doc_id", "n", "digest", "lists"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, own long, digest binary, lists array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, digest binary, lists array<long>")
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those ``pairs`` (``a`` < ``b``) whose n-gram sets are similar enough.
 
-    Each set goes to its partner ``a`` once; ``a``'s set is repeated for every ``GROUP``
-    partners, so no task depends on how many there are.
+    Each text goes to its partner ``a`` once; ``a``'s text is repeated for every ``GROUP``
+    partners, so no task depends on how many there are.  Texts travel rather than their sets of
+    n-grams, which take more room and do not compress.
     """
-    listed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    rows, keep = marked(docs, listed, "doc_id")
-
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(keep(x) for x in batches):
-            grams, bounds = ngram_sets(part.column("text"), width)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([grams[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
-                ["doc_id", "grams"])
-
-    known = rows.mapInArrow(sets, "doc_id long, grams binary")
+    known = only_listed(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
     groups = pairs.groupBy("a").agg(F.count("*").alias("n")).select(
         "a", F.floor((F.col("n") - 1) / GROUP).cast("int").alias("last"))
     hubs = groups.select(F.col("a").alias("doc_id"), F.explode(F.sequence(F.lit(0), "last")).alias("part"), "last",
                          F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"))
     partners = pairs.join(groups, "a").select(
         F.col("b").alias("doc_id"), F.pmod(F.hash("b"), F.col("last") + 1).alias("part"), "last", "a", "b")
-    work = (hubs.unionByName(partners).join(known, "doc_id").select("a", "part", "b", "grams")
+    work = (hubs.unionByName(partners).join(known, "doc_id").select("a", "part", "b", "text")
             .repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first()))
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(0, np.uint64)
-        for part in text_slices(batches, "grams"):
+        for part in text_slices(batches):
             found = []
-            for a, b, raw in zip(*(part.column(c).to_pylist() for c in ("a", "b", "grams"))):
-                grams = np.frombuffer(raw, np.uint64)
+            all_grams, bounds = ngram_sets(part.column("text"), width)
+            for a, b, first, end in zip(*(part.column(c).to_pylist() for c in ("a", "b")), bounds.tolist(), bounds[1:].tolist()):
+                grams = all_grams[first:end]
                 if b is None:
-                    own = grams
+                    own = grams.copy()
                     continue
                 short, long = (own, grams) if len(own) < len(grams) else (grams, own)
                 if 100 * len(short) < percent * len(long) or not len(short):
@@ -267,20 +259,24 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     classes = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("size"), F.count("*").alias("copies"))
     copies = linkable.join(classes, "digest").where("doc_id > first_id").select(
         F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
-    postings = saved(
+    postings = (saved(
         linkable.join(classes.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-        .select("doc_id", "n", "own", F.posexplode("lists").alias("before", "gram"))
+        .select("doc_id", "n", F.posexplode("lists").alias("before", "gram"))
         # If this is the first n-gram shared with a partner, they share n - before at most, so the partner is no larger than:
-        .select("doc_id", "n", "own", "gram",
+        .select("doc_id", "n", "gram",
                 F.floor((F.col("n") - F.col("before")) * (100 + percent) / percent + 1e-6).alias("both"))
-        .select("doc_id", "n", "own", "gram", (F.col("both") - F.col("n")).alias("largest")), "ngram_join")
+        .select("doc_id", "n", "gram", (F.col("both") - F.col("n")).alias("largest")), "ngram_join")
+        .repartition("gram"))
     near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     # What two sets share beyond their short lists lies in the long lists of one of them, at most T - 1 of these.
     # A list's smallest member sees only the lists it heads, so a quarter is enough to try it.
     least = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent)) - F.ceil(F.greatest("n", "m") * percent / 100) + 1
 
-    heads = postings.groupBy("gram").agg(F.min(F.struct((F.col("own") / F.col("n")).alias("apart"), "doc_id", "n")).alias("head"), F.count("*").alias("length"))
-    heads = heads.where("length > 1").select("gram", F.col("head.doc_id").alias("a"), F.col("head.n").alias("m"))
+    # Finding the heads and joining them read the same columns of one shuffle.  No pair is made in a list
+    # whose members all have too many n-grams before it.
+    heads = postings.groupBy("gram").agg(F.min("doc_id").alias("a"), F.min_by("n", "doc_id").alias("m"), F.count("*").alias("length"),
+                                         F.max(F.col("largest") - F.col("n")).alias("room"))
+    heads = heads.where("length > 1 AND room >= 0").select("gram", "a", "m")
     # Most lists have one member; only the others are needed from here on.
     shared = saved(postings.join(heads, "gram").select("gram", "doc_id", "n", "largest", "a", "m"), "ngram_join")
     stars = saved(shared.where(near & (F.col("doc_id") != F.col("a")))
