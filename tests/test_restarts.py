@@ -66,6 +66,16 @@ def test_stream_resumes_after_a_new_file(spark):
     assert_same_rows(spark_frame(got), spark_frame(daily_revenue(raw)))
 
 
+def test_waiting_export_files_are_read_in_one_batch(spark):
+    raw = table(spark, folder("sf0.001"), "revenue_facts")
+    src, out = scratch(), scratch()
+    for part in range(3):
+        raw.where(F.col("row_id") % 3 == part).toPandas().to_parquet(f"{src}/revenue_facts_{part}.parquet")
+    got = streaming.streaming_daily_revenue(spark, src, out)
+    assert_same_rows(spark_frame(got), spark_frame(daily_revenue(raw)))
+    assert len([name for name in os.listdir(f"{out}/changes") if name.startswith("batch=")]) == 1
+
+
 def test_incremental_runs_equal_a_full_rollup(spark):
     raw = table(spark, folder("sf0.001"), "revenue_facts")
     out = scratch()
