@@ -76,6 +76,18 @@ def test_waiting_export_files_are_read_in_one_batch(spark):
     assert len([name for name in os.listdir(f"{out}/changes") if name.startswith("batch=")]) == 1
 
 
+def test_waiting_request_files_are_served_in_one_batch(spark):
+    source, out = scratch(), scratch()
+    for name in os.listdir(folder("sf0.001")):
+        if not name.startswith("run_requests"):
+            os.symlink(os.path.join(folder("sf0.001"), name), os.path.join(source, name))
+    waiting = pq.read_table(folder("sf0.01") + "/run_requests.parquet")
+    for part in range(3):
+        pq.write_table(waiting.slice(2 * part, 2), f"{source}/run_requests_{part}.parquet")
+    streaming.streaming_run_requests(spark, source, out)
+    assert len([name for name in os.listdir(f"{out}/commits") if name.startswith("batch=")]) == 1
+
+
 def test_incremental_runs_equal_a_full_rollup(spark):
     raw = table(spark, folder("sf0.001"), "revenue_facts")
     out = scratch()
