@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lagcast import SERIES
 from lagcast.functions.columns import utc_midnight
 from lagcast.operators import report as rp
-from lagcast.operators.as_known import EVERYTHING, KNOWN_RUN, readiness_as_known
+from lagcast.operators.as_known import EVERYTHING, KNOWN_RUN, readiness_as_known, same_knowledge
 from lagcast.operators.forecast import forecast_trees
 from lagcast.plans.inputs import HORIZON, LAG_OFFSET, MODEL, TEMPLATE, WEEKLY_AS_OF, Inputs
 from lagcast.session import new_run_dir
@@ -34,11 +34,13 @@ def figures_as_known(inp: Inputs, moments: DataFrame, horizon: int = HORIZON, la
     """
     plans = inp.table("flag_plans")
     # A report needs a plan for its day, so other days are left out before anything is computed.
-    runs = (moments.select(*KNOWN_RUN).distinct()
-            .join(plans.select(*REPORT).distinct(), REPORT, "left_semi")
+    asked = (moments.select(*KNOWN_RUN).distinct()
+             .join(plans.select(*REPORT).distinct(), REPORT, "left_semi").checkpoint())
+    first_moment = asked.agg(F.min("known_before")).head()[0]
+    asked = asked.join(same_knowledge(inp.facts(), plans, asked, first_moment), [SERIES, "known_before"]).checkpoint()
+    runs = (asked.select(*REPORT, F.col("known_then").alias("known_before")).distinct()
             .withColumn("horizon", F.lit(horizon)).withColumn("lag_offset", F.lit(lag_offset))
             .withColumn("model_id", F.lit(model_id)).checkpoint())
-    first_moment = runs.agg(F.min("known_before")).head()[0]
     state = [*REPORT, "state"]
     ready = (readiness_as_known(inp.facts(), plans, runs, first_moment).where("status = 'ok'")
              .withColumn("state", F.sha2(F.to_json(F.struct("window", "plan")), 256)).checkpoint())
@@ -46,7 +48,8 @@ def figures_as_known(inp: Inputs, moments: DataFrame, horizon: int = HORIZON, la
     forecasts = forecast_trees(None, None, runs, inp.packed_trees([model_id]), state, states).checkpoint()
     points = rp.first_days(forecasts, state).join(states.select(*state, "last_actual"), state)
     figures = rp.report_kpis(points, rp.week_total(forecasts, state), state)
-    return ready.select(*KNOWN_RUN, "state").join(figures, state).drop("state")
+    known = ready.select(*REPORT, F.col("known_before").alias("known_then"), "state").join(figures, state).drop("state")
+    return asked.join(known, [*REPORT, "known_then"]).drop("known_then")
 
 
 def _differ(one: str, other: str) -> Column:

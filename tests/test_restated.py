@@ -8,6 +8,7 @@ import brute
 import pandas as pd
 from pyspark.sql import functions as F
 
+from lagcast.operators.as_known import history_by_load_time, same_knowledge
 from lagcast.plans import restated
 from lagcast.plans.inputs import WEEKLY_AS_OF
 from lagcast.sources.outbox import read_outbox
@@ -102,3 +103,22 @@ def test_rows_loaded_later_never_change_what_was_known(spark, tiny):
     before, after = (restated.restated_reports(spark, folder).select("as_of", "series_id", *then).where(f"{then[0]} IS NOT NULL")
                      .orderBy("as_of", "series_id").collect() for folder in (d, other))
     assert before and before == after
+
+
+def test_looks_between_which_nothing_arrived_share_one_moment(spark):
+    # Made-up export: one row a minute from 8:00 on, and a thousand looks within the second after 8:02:30.
+    facts = spark.range(10).selectExpr(
+        "id AS row_id", "'A' AS series_id", "'2023-09-01' AS report_date", "1.0D AS revenue", "true AS flag",
+        "TIMESTAMP '2023-09-02 08:00:00' + make_interval(0, 0, 0, 0, 0, id) AS loaded_at")
+    plans = spark.createDataFrame([], "series_id string, revised_at timestamp")
+    looks = spark.range(1000).selectExpr(
+        "'A' AS series_id", "TIMESTAMP '2023-09-02 08:02:30' + make_interval(0, 0, 0, 0, 0, 0, id / 1000) AS known_before")
+    first = looks.agg(F.min("known_before")).head()[0]
+    late = looks.limit(1).withColumn("known_before", F.lit("9999-12-31").cast("timestamp"))
+    shared = same_knowledge(facts, plans, looks.unionByName(late), first)
+    assert shared.count() == 1001
+    runs = shared.select("series_id", F.col("known_then").alias("known_before")).distinct()
+    assert runs.count() == 2
+    # Three rows were there at the first look; the other seven came between the looks and are one total.
+    day, = history_by_load_time(facts, first, runs).head()["days"]
+    assert [(t["loaded_at"] is None, int(t["cents"])) for t in day["totals"]] == [(True, 3), (False, 7)]
