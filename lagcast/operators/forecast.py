@@ -11,24 +11,29 @@ scores ``y[t] = model(x)`` and appends ``(y[t], plan[k])`` to the history.  With
 ``lag_offset`` ``o = 1`` the newest actual is skipped, the stale-lag
 convention models served by the daily job expect; ``o = 0`` uses ordinary lags.
 
-The recursion is one ``aggregate`` over the plan array of each run row, so
-all runs are forecast in parallel inside ordinary Spark tasks, and the plan
-does not grow with the horizon.  Only the history of each series is
-shuffled; models are compiled expressions or broadcast parameter rows.
+Runs are forecast in parallel inside ordinary Spark tasks, by array arithmetic
+over a batch of runs at a time; a model given as a column expression is one
+``aggregate`` over the plan array of each run row.  The query plan does not
+grow with the horizon, and only the history of each series is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lagcast import MAX_HORIZON, N_LAGS, SERIES
 from lagcast.functions.columns import SEGMENTS, segment_rank
-from lagcast.functions.networks import bind, predict_revenue
-from lagcast.functions.trees import PackedTrees, walk_trees
+from lagcast.functions.networks import bind
+from lagcast.functions.trees import PackedTrees, packed_scorer, walk_trees
 from lagcast.operators.plans import plan_summary
+from lagcast.operators.scoring import network_prediction
 from lagcast.operators.series import feature_array
 from lagcast.session import fold_partitions
 
@@ -240,16 +245,16 @@ def forecast_trees(daily: DataFrame, current: DataFrame, runs: DataFrame, models
     """Tree-ensemble forecast of every ready run: ``keys, step, forecast_date, forecast``.
 
     ``runs`` name their model in ``model_id``; ``models`` are the packed
-    models (:func:`lagcast.functions.trees.pack_trees`), broadcast to them.
+    models (:func:`lagcast.functions.trees.pack_trees`).  Each step scores all runs of an
+    Arrow batch at once, with the arithmetic of :func:`tree_predictor` in the same order.
     ``ready`` may pass readiness rows already computed for these runs.
     """
     keys = keys or list(runs.columns)
     if ready is None:
         ready = readiness(daily, current, runs)
-    state = (window_state(ready.where(F.col("status") == "ok"))
-             .join(F.broadcast(models.table), "model_id"))
-    fc = recursive_forecast(state, lambda slot, dslot: tree_predictor(slot, dslot, models.depth))
-    return explode_steps(fc, keys)
+    state = window_state(ready.where((F.col("status") == "ok") & F.col("model_id").isin(list(models.packed))))
+    scorers = {model_id: packed_scorer(model) for model_id, model in models.packed.items()}
+    return explode_steps(_forecast_batches(state, lambda x, model_id: scorers[model_id](x), keys, "model_id"), keys)
 
 
 def tree_predictor(slot, dslot, depth: int | None = None) -> Column:
@@ -278,13 +283,13 @@ def forecast_segments(daily: DataFrame, segment_daily: DataFrame, current: DataF
     windows = segment_windows(segment_daily, runs)
     ready = (readiness(daily, current, runs, segment_daily, windows)
              .where(F.col("status") == "ok"))
-    state = segment_state(segment_daily, ready, networks, windows)
+    models = {r["model_id"]: r.asDict() for r in networks.collect()}  # one row per segment
+    state = segment_state(segment_daily, ready, networks.select("model_id"), windows)
 
-    def predict(slot, dslot):
-        x = F.array(*[slot(j) for j in range(2 * N_LAGS + 1)])
-        return predict_revenue(x)
+    def predict(x, segment):
+        return np.ma.masked_invalid(network_prediction(models[segment], x))
 
-    fc = recursive_forecast(state, predict)
+    fc = _forecast_batches(state, predict, [*keys, "segment"], "segment")
     return explode_steps(fc, [*keys, "segment"], "prediction")
 
 
@@ -318,45 +323,54 @@ def forecast_with(state: DataFrame, model, keys: list[str]) -> DataFrame:
     of state rows, all series of a batch scored together at each step, so it
     is called ``horizon`` times per batch rather than once per series and day.
     """
-    import numpy as np
-    import pandas as pd
+    return _forecast_batches(state, lambda x, _: model(x), keys)
 
-    key_fields = [state.schema[k] for k in keys]
-    out_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
-    out_schema += ", forecast array<double>"
+
+def _forecast_batches(state: DataFrame, predict, keys: list[str], label: str | None = None) -> DataFrame:
+    """``keys`` and ``forecast`` of every state row, a batch of rows scored together at each step.
+
+    ``predict`` takes the feature rows of one value of column ``label`` and that value (all rows and
+    None without a label); entries it masks become null.
+    """
+    schema = T.StructType([*[state.schema[k] for k in keys], T.StructField("forecast", T.ArrayType(T.DoubleType()))])
     lags = np.arange(1, N_LAGS + 1)
 
+    def matrix(column, width: int):
+        """The lists of ``column`` as rows of equal width, NaN where they end, and their lengths."""
+        sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False).astype(int)
+        out = np.full((len(sizes), int(sizes.max()) + width), np.nan)
+        out[np.arange(out.shape[1]) < sizes[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+        return out, sizes
+
     def run(batches):
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            hist_len = pdf["revenues"].map(len).to_numpy()
-            horizon = pdf["plan"].map(len).to_numpy()
-            offset = pdf["lag_offset"].to_numpy().astype(int)
-            width = int((hist_len + horizon).max())
-            y = np.full((n, width), np.nan)
-            c = np.full((n, width), np.nan)
-            for r, (revs, flgs) in enumerate(zip(pdf["revenues"], pdf["flags"])):
-                y[r, :len(revs)] = np.asarray(revs, dtype=float)
-                c[r, :len(flgs)] = np.asarray(flgs, dtype=float)
-            plan = np.full((n, int(horizon.max())), np.nan)
-            for r, p in enumerate(pdf["plan"]):
-                plan[r, :len(p)] = np.asarray(p, dtype=float)
-            for k in range(int(horizon.max())):
+            plan, horizon = matrix(batch.column("plan"), 0)
+            y, known = matrix(batch.column("revenues"), plan.shape[1])
+            c, _ = matrix(batch.column("flags"), plan.shape[1])
+            absent = np.zeros(y.shape, dtype=bool)
+            offset = batch.column("lag_offset").to_numpy(zero_copy_only=False).astype(int)
+            labels = batch.column(label).to_numpy(zero_copy_only=False) if label else np.full(batch.num_rows, None)
+            for k in range(plan.shape[1]):
                 rows = np.nonzero(horizon > k)[0]
-                t = hist_len[rows] + k
+                t = known[rows] + k
                 idx = t[:, None] - lags[None, :] - offset[rows][:, None]
                 x = np.empty((len(rows), 2 * N_LAGS + 1))
                 x[:, 0] = plan[rows, k]
                 x[:, 1::2] = y[rows[:, None], idx]
                 x[:, 2::2] = c[rows[:, None], idx]
-                y[rows, t] = np.asarray(model(x), dtype=float).reshape(-1)
+                for name in set(labels[rows]):
+                    own = labels[rows] == name if label else slice(None)
+                    scored = np.ma.asarray(predict(x[own], name)).astype(float).reshape(-1)
+                    y[rows[own], t[own]] = scored.filled(np.nan)
+                    absent[rows[own], t[own]] = np.ma.getmaskarray(scored)
                 c[rows, t] = plan[rows, k]
-            out = pdf[keys].copy()
-            out["forecast"] = [y[r, hist_len[r]:hist_len[r] + horizon[r]].tolist() for r in range(n)]
-            yield pd.DataFrame(out)
-
-    spread = state.select(*keys, "revenues", "flags", "plan", "lag_offset").repartition(
-        fold_partitions(state.sparkSession))
-    return spread.mapInPandas(run, out_schema)
+            at = np.arange(y.shape[1])
+            ahead = (at >= known[:, None]) & (at < (known + horizon)[:, None])
+            ends = np.concatenate([[0], np.cumsum(horizon)]).astype(np.int32)
+            forecast = pa.ListArray.from_arrays(pa.array(ends), pa.array(y[ahead], mask=absent[ahead]))
+            yield pa.RecordBatch.from_arrays([*[batch.column(key) for key in keys], forecast], [*keys, "forecast"])
+
+    needed = dict.fromkeys([*keys, "revenues", "flags", "plan", "lag_offset", *([label] if label else [])])
+    return state.select(*needed).repartition(fold_partitions(state.sparkSession)).mapInArrow(run, schema)
