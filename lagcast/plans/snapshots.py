@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lagcast import SERIES
-from lagcast.functions.columns import SEGMENTS, segment_of
+from lagcast.functions.columns import SEGMENTS
 from lagcast.operators.forecast import candidate_series, forecast_segments, forecast_trees, runs_for
 from lagcast.operators.scoring import error_summary
-from lagcast.operators.series import rollup_types
+from lagcast.operators.series import UNMAPPED, segments_of_days
 from lagcast.plans.forecasts import forecast_total
 from lagcast.plans.inputs import AS_OF, HORIZON, LAG_OFFSET, MODEL, WEEKLY_AS_OF, Inputs
 from lagcast.session import new_run_dir
@@ -104,10 +104,9 @@ def forecast_miss_by_segment(spark: SparkSession, data_dir: str, dates=tuple(WEE
             .withColumn("lag_offset", F.lit(lag_offset)).checkpoint())
     forecasts = forecast_segments(daily, inp.segment_daily(), plans, runs, inp.networks()).checkpoint()
     unmapped = (forecasts.where(F.col("segment") == SEGMENTS[0])
-                .withColumn("segment", F.lit("unmapped")).withColumn("prediction", F.lit(0.0)))
-    actual = rollup_types(inp.types().withColumn("segment", F.coalesce(segment_of("subscription_type"), F.lit("unmapped"))),
-                          [SERIES, "segment"]).select(SERIES, "segment", F.col("report_date").alias("forecast_date"),
-                                                      F.col("revenue").alias("actual"))
+                .withColumn("segment", F.lit(UNMAPPED)).withColumn("prediction", F.lit(0.0)))
+    actual = segments_of_days(inp.days(), unmapped=True).select(
+        SERIES, "segment", F.col("report_date").alias("forecast_date"), F.col("revenue").alias("actual"))
     days = daily.select(SERIES, F.col("report_date").alias("forecast_date"))
     return (forecasts.unionByName(unmapped).join(days, [SERIES, "forecast_date"], "left_semi")
             .join(actual, [SERIES, "segment", "forecast_date"], "left")

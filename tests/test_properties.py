@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagcast.operators import forecast as fc
+from lagcast.operators.series import daily_revenue, day_table, segment_daily_revenue, segments_of_days
 from lagcast.plans import forecasts
 from lagcast.plans.inputs import Inputs
+from lagcast.sources.tables import REVENUE_FACTS
 
 
 def folder(name):
@@ -85,3 +87,16 @@ def test_forecast_intervals_bracket_a_band(spark):
     assert rows and all(r.lower <= r.upper and r.n_errors >= 1 for r in rows)
     steps = {(r.series_id, r.step) for r in rows}
     assert len(steps) == len(rows)
+
+
+def test_daily_tables_shuffle_the_export_once(spark):
+    """Copies, sums and segments of a series' day are all worked out where its rows meet."""
+    raw = spark.createDataFrame(
+        [(1, "A", "2023-01-01", 5.0, True, 3, "x", None), (1, "A", "2023-01-01", 5.0, True, 3, "x", None),
+         (2, "A", "2023-01-01 08:00:00", 2.5, False, 99, "x", None), (3, "A", "soon", 9.0, True, 3, "x", None)], REVENUE_FACTS)
+    days = day_table(raw)
+    for table in (days, segments_of_days(days), daily_revenue(raw), segment_daily_revenue(raw)):
+        assert plan_text(table).count("Exchange hashpartitioning") == 1
+    assert [(r.revenue, r.flag, r.n_rows) for r in days.collect()] == [(7.5, True, 2)]
+    assert sorted((r.segment, r.revenue, r.flag) for r in segments_of_days(days, unmapped=True).collect()) == [
+        ("3", 5.0, True), ("unmapped", 2.5, False)]
