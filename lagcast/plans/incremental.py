@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from lagcast import SERIES
 from lagcast.functions.columns import month_start
-from lagcast.operators.facts import clean_facts
+from lagcast.operators.facts import facts_by_day
 from lagcast.operators.series import daily_rollup
 from lagcast.plans.inputs import Inputs
 from lagcast.session import new_run_dir
@@ -48,17 +48,21 @@ def update_daily(spark: SparkSession, raw: DataFrame, table_dir: str, cutoff) ->
     if prev is not None:
         fresh = fresh.where(F.col("loaded_at") > F.lit(prev))
     columns = FACT_TABLE.fieldNames()
-    new = add_rows(clean_facts(fresh, columns[:-1]).withColumn("month", month_start("report_date")), f"{table_dir}/facts", "month")
+    # Whole days go to a task, so that it writes files for a few months only.
+    cleaned = facts_by_day(fresh, columns[:-1], ("report_date",))
+    new = add_rows(cleaned.withColumn("month", month_start("report_date")), f"{table_dir}/facts", "month")
     touched = new.select(SERIES, "report_date").distinct()
     # A short list of months, by which both tables are pruned.
     months = [r[0] for r in new.select("month").distinct().collect()]
     in_months = F.col("month").isin(months) if months else F.lit(False)
-    facts = read_days(spark, f"{table_dir}/facts", FACT_TABLE, "month").where(in_months).distinct()
-    recomputed = daily_rollup(facts.join(touched, [SERIES, "report_date"], "left_semi"), [SERIES])
+    facts = read_days(spark, f"{table_dir}/facts", FACT_TABLE, "month").where(in_months)
+    # Other days are left out before copies are looked for, where the rows of a day meet.
+    changed = facts.join(touched, [SERIES, "report_date"], "left_semi").repartition(SERIES, "report_date").distinct()
+    recomputed = daily_rollup(changed, [SERIES])
     kept = (read_days(spark, f"{table_dir}/daily", DAILY_TABLE, "month").where(in_months)
             .join(touched, [SERIES, "report_date"], "left_anti"))
-    replace_days(kept.unionByName(recomputed.withColumn("month", month_start("report_date")).select(*DAILY_TABLE.fieldNames())),
-                 f"{table_dir}/daily", partition="month")
+    merged = kept.unionByName(recomputed.withColumn("month", month_start("report_date")).select(*DAILY_TABLE.fieldNames()))
+    replace_days(merged.hint("rebalance", "month"), f"{table_dir}/daily", partition="month")
     (spark.createDataFrame([(run + 1,)], "run long").withColumn("cutoff", upto)
      .write.mode("append").parquet(f"{table_dir}/state"))
 
