@@ -61,12 +61,15 @@ def select_forecaster(spark: SparkSession, data_dir: str, out_dir: str | None =
     Plans are the flags that really happened.  The choice is kept at ``out_dir`` under the last of
     ``dates``, for :func:`forecast_chosen` to read.
     """
-    out_dir = out_dir or new_run_dir(spark, "select_forecaster")
-    inp = Inputs(spark, data_dir, segments=True)
+    return _choose(Inputs(spark, data_dir, segments=True), out_dir or new_run_dir(spark, "select_forecaster"), dates, horizon)
+
+
+def _choose(inp: Inputs, out_dir: str, dates=tuple(WEEKLY_AS_OF), horizon=HORIZON) -> DataFrame:
+    """:func:`select_forecaster` over ``inp``, whose daily tables the caller may go on using."""
     daily = inp.daily()
     plans = recorded_plans(daily, inp.as_of_dates(list(dates)), horizon).checkpoint()
     candidates = (inp.table("tree_models").select(F.col("model_id").alias("candidate"))
-                  .unionByName(spark.createDataFrame([(NETWORKS,)], "candidate string")))
+                  .unionByName(inp.spark.createDataFrame([(NETWORKS,)], "candidate string")))
     series = candidate_series(daily, plans, inp.as_of_dates(list(dates))).join(F.broadcast(candidates))
     actual = daily.select(SERIES, F.col("report_date").alias("forecast_date"), F.col("revenue").alias("actual"))
     scored = candidate_forecasts(inp, plans, series, horizon).join(actual, [SERIES, "forecast_date"])
@@ -82,12 +85,12 @@ def forecast_chosen(spark: SparkSession, data_dir: str, choices: str | None = No
 
     ``choices`` is where :func:`select_forecaster` kept them; without it the choice is made first.
     """
+    inp = Inputs(spark, data_dir, segments=True)
     if choices is None:
         choices = new_run_dir(spark, "select_forecaster")
-        select_forecaster(spark, data_dir, choices)
+        _choose(inp, choices)
     day = F.lit(as_of).cast("date")
     chosen = (read_days(spark, choices, CHOICE_SCHEMA).where(F.col("as_of") <= day)
               .groupBy(SERIES).agg(F.max_by("candidate", "as_of").alias("candidate")).withColumn("as_of", day))
-    inp = Inputs(spark, data_dir, segments=True)
     return (candidate_forecasts(inp, inp.plans(), chosen, horizon)
             .select(SERIES, "candidate", "step", "forecast_date", "forecast"))

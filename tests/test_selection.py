@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from lagcast.operators.whole_series import forecast_whole_series
-from lagcast.plans import forecasts, selection, snapshots
+from lagcast.plans import forecasts, inputs, selection, snapshots
 
 
 def test_candidates_are_compared_on_shared_days(spark):
@@ -49,6 +49,13 @@ def test_choice_matches_pandas_and_is_used(spark, tiny):
     assert used and all(chosen[r.series_id] == r.candidate for r in used)
 
 
+def test_choosing_and_forecasting_share_the_daily_tables(spark, tiny, monkeypatch):
+    built = []
+    monkeypatch.setattr(inputs, "day_table", lambda raw, build=inputs.day_table: built.append(1) or build(raw))
+    selection.forecast_chosen(spark, tiny)
+    assert len(built) == 1
+
+
 def test_seasonal_forecast_matches_a_plain_loop(spark, tiny):
     as_of = dt.date(2023, 9, 27)
     daily = brute.daily(pd.read_parquet(f"{tiny}/revenue_facts.parquet"))
