@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lagcast import N_LAGS, SERIES
 from lagcast.functions.columns import cents, first_flag_by_row
-from lagcast.operators.facts import clean_facts
+from lagcast.operators.facts import facts_by_day
 from lagcast.operators.forecast import MIN_HISTORY_ROWS, first_failed_check, window_complete
 from lagcast.operators.plans import plan_summary
 
@@ -65,7 +65,7 @@ def history_by_load_time(raw: DataFrame, first_moment, runs: DataFrame) -> DataF
     A day's ``totals`` are in load order; ``loaded_at`` is null for the total of all rows
     loaded before ``first_moment``.  Rows loaded between two looks of ``runs`` at the series are one total.
     """
-    facts = clean_facts(raw, ["row_id", SERIES, "report_date", "revenue", "flag", "loaded_at"])
+    facts = facts_by_day(raw, ["row_id", SERIES, "report_date", "revenue", "flag", "loaded_at"], spread=True)
     late = F.when(F.col("loaded_at") >= F.lit(first_moment), F.col("loaded_at"))
     totals = (facts.groupBy(SERIES, "report_date", late.alias("loaded_at"))
               .agg(F.coalesce(F.sum(cents("revenue")), F.lit(0)).cast(MONEY).alias("cents"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagcast.operators import forecast as fc
+from lagcast.operators.as_known import history_by_load_time
 from lagcast.operators.series import daily_revenue, day_table, segment_daily_revenue, segments_of_days
 from lagcast.plans import forecasts
 from lagcast.plans.inputs import Inputs
@@ -100,3 +101,11 @@ def test_daily_tables_shuffle_the_export_once(spark):
     assert [(r.revenue, r.flag, r.n_rows) for r in days.collect()] == [(7.5, True, 2)]
     assert sorted((r.segment, r.revenue, r.flag) for r in segments_of_days(days, unmapped=True).collect()) == [
         ("3", 5.0, True), ("unmapped", 2.5, False)]
+
+
+def test_scans_for_past_knowledge_only_pass_rows_on(spark):
+    """Copies are looked for behind the shuffle, so a scan task's memory does not grow with its file."""
+    raw = spark.createDataFrame([(1, "A", "2023-01-01", 5.0, True, 3, "x", None)], REVENUE_FACTS)
+    runs = spark.sql("SELECT 'A' AS series_id, TIMESTAMP '2023-02-01' AS known_before")
+    text = plan_text(history_by_load_time(raw, "2023-01-15", runs))
+    assert "Aggregate" not in text.split("REPARTITION_BY_NUM")[1].split("Scan")[0]
