@@ -259,13 +259,14 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     classes = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("size"), F.count("*").alias("copies"))
     copies = linkable.join(classes, "digest").where("doc_id > first_id").select(
         F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
-    postings = (saved(
+    # The one shuffle that both uses of the lists read also keeps them; a saved copy would take half as much room again.
+    postings = (
         linkable.join(classes.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
         .select("doc_id", "n", F.posexplode("lists").alias("before", "gram"))
         # If this is the first n-gram shared with a partner, they share n - before at most, so the partner is no larger than:
         .select("doc_id", "n", "gram",
                 F.floor((F.col("n") - F.col("before")) * (100 + percent) / percent + 1e-6).alias("both"))
-        .select("doc_id", "n", "gram", (F.col("both") - F.col("n")).alias("largest")), "ngram_join")
+        .select("doc_id", "n", "gram", (F.col("both") - F.col("n")).alias("largest"))
         .repartition("gram"))
     near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     # What two sets share beyond their short lists lies in the long lists of one of them, at most T - 1 of these.

@@ -56,3 +56,19 @@ def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     assert len(rows) == 5 and {r.component_id for r in rows} == {None, 5, 6}
     assert sorted(r.n_links for r in rows) == [0, 0, 0, 1, 1]
     assert similar_documents(no_documents).count() == 0
+
+
+def test_lists_with_one_member_are_not_kept(spark, monkeypatch):
+    kept, save = [], ngram_join.saved
+
+    def counted(df, name):
+        out = save(df, name)
+        if "gram" in out.columns:
+            kept.append(out.count())
+        return out
+
+    monkeypatch.setattr(ngram_join, "saved", counted)
+    # Made-up texts that have no word in common.
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(30))) for i in range(8)], "doc_id long, text string")
+    assert {r.n_links for r in similar_documents(docs).collect()} == {0}
+    assert kept and not any(kept)
