@@ -60,10 +60,6 @@ def scaled(count: np.ndarray) -> np.ndarray:
     return freq
 
 
-_RISE = np.array([1] * (LEVELS - 1) + [0], np.int32)
-_FALL = np.array([t - (t >> 1) for t in range(LEVELS)], np.int32)
-
-
 def _ranges(freq: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each id's part of order 0 starts and how wide it is; ids count from 1."""
     return np.concatenate([[0, 0], np.cumsum(freq)[:-1]]).astype(np.uint64), np.concatenate([[0], freq]).astype(np.uint64)
@@ -72,19 +68,20 @@ def _ranges(freq: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class _Model:
     """What each lane remembers; a lane is left out once its block has run out.
 
-    A slot holds a successor and, in its lowest three bits, the confidence in it.
+    A slot holds a successor and, in its lowest three bits, the confidence in it.  The same slot of
+    all lanes lies together, as many lanes look up the same frequent ids at the same time.
     """
 
     def __init__(self, lanes: int):
         self.two, self.one = np.zeros(lanes * SLOTS, np.int32), np.zeros(lanes * SLOTS, np.int32)
-        self.base = np.arange(lanes, dtype=np.int64) * SLOTS
-        self.last, self.older = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
+        self.lane = np.arange(lanes)
+        self.last, self.older = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
 
     def predict(self, n: int):
         """Successors of order 2 and 1, and the parts of the range they get, for the first ``n`` lanes."""
-        last, base = self.last[:n], self.base[:n]
-        self.at_two = base + ((last * 7 ^ self.older[:n] * 13) & (SLOTS - 1))
-        self.at_one = base + (last & (SLOTS - 1))
+        last, lane, lanes = self.last[:n], self.lane[:n], len(self.lane)
+        self.at_two = ((last * 7 ^ self.older[:n] * 13) & (SLOTS - 1)) * lanes + lane
+        self.at_one = (last & (SLOTS - 1)) * lanes + lane
         self.was_two, self.was_one = self.two.take(self.at_two), self.one.take(self.at_one)
         level = (self.was_two & 7) << 3 | self.was_one & 7
         return self.was_two >> 3, self.was_one >> 3, SHARE_TWO.take(level), SHARE_ONE.take(level)
@@ -94,8 +91,8 @@ class _Model:
         fresh = ids << 3
         for table, at, was in ((self.two, self.at_two, self.was_two), (self.one, self.at_one, self.was_one)):
             trust = was & 7
-            table[at] = np.where(was - trust == fresh, was + _RISE.take(trust),
-                                 np.where(trust < 2, fresh, was - _FALL.take(trust)))
+            table[at] = np.where(was - trust == fresh, was + (trust < LEVELS - 1),
+                                 np.where(trust < 2, fresh, was - trust + (trust >> 1)))
         self.older[:n] = self.last[:n]
         self.last[:n] = ids
 

@@ -30,19 +30,28 @@ END_ID = 2
 #: Ids in a segment; a longer document has a segment of its own.
 SEGMENT = 2_000_000
 #: Places for pieces of text whose ids a worker remembers (a power of two), and ids held for them.
-REMEMBERED = 1 << 21
-IDS_HELD = 24_000_000
+REMEMBERED = 1 << 20
+IDS_HELD = 8_000_000
 #: Longest piece remembered, in bytes; longer ones seldom come again.
 SHORT = 24
+#: New words merged in one call, in bytes; more in one take longer each.
+MERGED_BYTES = 1000
 
 _BYTES = np.arange(256)
 _BLANK = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
 _LETTER_OR_DIGIT = np.array([chr(b).isalnum() and b < 0x80 for b in range(256)])
 _PUNCTUATION = (_BYTES > 0x20) & (_BYTES < 0x7F) & ~_LETTER_OR_DIGIT & (_BYTES != ord("'"))
+#: 1 for white space, 2 for punctuation, 3 for letters and digits, 0 for other bytes.
+_KINDS = (_BLANK + 2 * _PUNCTUATION + 3 * _LETTER_OR_DIGIT).astype(np.uint8).tobytes()
 #: Last two UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_BLANK = np.zeros(1 << 16, bool)
 for _code in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000):
     _WIDE_BLANK[int.from_bytes(chr(_code).encode()[-2:], "big")] = True
+#: Bytes of the letters A-Z, a-z and \u00c0 to \u00ff (without the signs for times and divided by); no other UTF-8 text has only these.
+_LETTER = np.array([chr(b).isalpha() and b < 0x80 or b == 0xC3 or 0x80 <= b < 0xC0 and b not in (0x97, 0xB7) for b in range(256)])
+#: Characters that byte-level vocabularies write bytes as: visible ones as themselves, others from 256 on.
+_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F) | (_BYTES > 0xA0) & (_BYTES != 0xAD)
+_WRITTEN = np.where(_VISIBLE, _BYTES, 255 + np.cumsum(~_VISIBLE)).astype("<u2")
 _MASKS = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -55,12 +64,12 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     byte-level vocabularies whose words are runs of letters or digits with the blank before them
     and which never look back across their start.
     """
-    cut = _BLANK[data]
-    before = np.zeros(len(data), bool)
-    before[1:] = cut[:-1]
-    before[2:] |= _WIDE_BLANK[data[:-2].astype(np.int64) << 8 | data[1:-1]]
-    cut &= ~before
-    cut[1:] |= _PUNCTUATION[data[1:]] & _LETTER_OR_DIGIT[data[:-1]]
+    kind = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    cut = kind == 1
+    cut[1:] &= kind[:-1] != 1
+    first = np.flatnonzero(cut[2:]) + 2
+    cut[first[_WIDE_BLANK[data[first - 2].astype(np.int64) << 8 | data[first - 1]]]] = False
+    cut[1:] |= (kind[1:] == 2) & (kind[:-1] == 3)
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(cut)
 
@@ -86,12 +95,24 @@ class TextEncoder:
         for number, token in self.tokenizer.get_added_tokens_decoder().items():
             self.whole.append(token.content.encode())
             self.width[number] = len(self.whole[-1])
+        #: The same merges without the search for words in a text, which takes most of the library's time.
+        self.merges = Tokenizer(self.tokenizer.model) if self._merges_words_alone() else None
         self.forget()
 
+    def _merges_words_alone(self) -> bool:
+        """Whether letters with the blank before them are one word, whose ids depend on the merges only."""
+        from tokenizers.models import BPE
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        words, model = self.tokenizer.pre_tokenizer, self.tokenizer.model
+        return (self.tokenizer.normalizer is None and isinstance(words, ByteLevel) and words.use_regex
+                and not words.add_prefix_space and isinstance(model, BPE)
+                and not (model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+                and not any(_LETTER[list(token.lstrip(b" "))].all() for token in self.whole))
+
     def forget(self) -> None:
-        self.words = [np.zeros(REMEMBERED, np.uint64) for _ in range(SHORT // 8)]
-        self.size, self.count = np.zeros(REMEMBERED, np.uint8), np.zeros(REMEMBERED, np.uint8)  # at most SHORT
-        self.first = np.zeros(REMEMBERED, np.uint32)
+        #: For each place a piece's bytes and, in the last column, its size, number of ids and where they start in ``ids``.
+        self.places = np.zeros((REMEMBERED, SHORT // 8 + 1), np.uint64)
         self.held, self.ids = 0, np.zeros(1 << 20, np.uint32)
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,10 +130,12 @@ class TextEncoder:
         size = np.diff(np.append(starts, len(data))).astype(np.int32)
         words = _leading_words(data, starts, size)
         place = (mix(words[0] ^ words[1] * _ODD[0] ^ words[2] * _ODD[1] ^ size.astype(np.uint64)) & np.uint64(REMEMBERED - 1)).astype(np.int64)
-        known = (self.size[place] == size) & (size <= SHORT)
-        for held, own in zip(self.words, words):
-            known &= held[place] == own
-        first, count = self.first[place].astype(np.int64), self.count[place].astype(np.int32)
+        found = self.places.take(place, axis=0)
+        about = found[:, -1].astype(np.int64)
+        known = (about & 0xFF) == size  # at most SHORT
+        for k, own in enumerate(words):
+            known &= found[:, k] == own
+        first, count = about >> 16, (about >> 8 & 0xFF).astype(np.int32)
         new = np.flatnonzero(~known)
         if len(new):
             numbers: dict[bytes, int] = {}
@@ -125,9 +148,8 @@ class TextEncoder:
             first[new], count[new] = found_first[which], found_count[which]
             short = new[size[new] <= SHORT]
             at = place[short]
-            for held, own in zip(self.words, words):
-                held[at] = own[short]
-            self.size[at], self.first[at], self.count[at] = size[short], first[short], count[short]
+            about = first[short] << 16 | count[short].astype(np.int64) << 8 | size[short]
+            self.places[at] = np.stack([*(own[short] for own in words), about.astype(np.uint64)], axis=1)
         ids = self.ids[ragged(first, count)]
         upto = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])[np.searchsorted(starts, offsets)]
         return np.insert(ids, upto[1:], end_id), np.diff(upto) + 1
@@ -139,16 +161,21 @@ class TextEncoder:
         it side by side; the bytes that each id stands for tell them apart.
         """
         first, count = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int32)
-        together, alone = np.flatnonzero(joined), np.flatnonzero(~joined)
-        if len(together):
-            ids = np.array(self._library([b"".join([pieces[k] for k in together.tolist()])])[0], np.uint32)
+        words, spaced = self._are_words(pieces, size) if self.merges else np.zeros((2, len(pieces)), bool)
+        alone = [np.flatnonzero(~joined & ~words)]
+        for together, encode in ((np.flatnonzero(words), self._merge), (np.flatnonzero(joined & ~words), self._encode_joined)):
+            if not len(together):
+                continue
+            ids = encode(b"".join([pieces[k] for k in together.tolist()]), size[together])
             upto, ends = np.cumsum(self.width[ids]), np.cumsum(size[together])
             last = np.searchsorted(upto, ends)
-            if last[-1] == len(ids) - 1 and (upto[last] == ends).all():
+            begun = (ends - size[together] + 1)[words[together] & ~spaced[together]]  # behind a line break
+            if last[-1] == len(ids) - 1 and (upto[last] == ends).all() and (upto[np.searchsorted(upto, begun)] == begun).all():
                 count[together] = np.diff(last, prepend=-1)
                 first[together] = self._keep(ids) + last + 1 - count[together]
-            else:  # some id stands for other bytes than its own
-                alone = np.arange(len(pieces))
+            else:  # some id stands for other bytes than its own or for parts of two words
+                alone.append(together)
+        alone = np.concatenate(alone)
         if len(alone):
             found = self._library([pieces[k] for k in alone.tolist()])
             count[alone] = np.fromiter(map(len, found), np.int32, len(found))
@@ -156,6 +183,25 @@ class TextEncoder:
             first[alone] = start + np.cumsum(count[alone]) - count[alone]
         return first, count
 
+    @staticmethod
+    def _are_words(pieces: list[bytes], size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces that are a blank or line break and letters behind it, and which begin with a blank."""
+        data, start = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(size) - size
+        blank = data[start] == 0x20
+        letters = np.add.reduceat(_LETTER[data], start, dtype=np.int64)
+        return (blank | (data[start] == 0x0A)) & (letters == size - 1) & (size > 1), blank
+
+    def _merge(self, words: bytes, size: np.ndarray) -> np.ndarray:
+        """Ids of words that stand side by side, a few of them at a time."""
+        written = _WRITTEN[np.frombuffer(words, np.uint8)].tobytes().decode("utf-16-le")
+        ends = np.cumsum(size)
+        cuts = [0, *ends[np.flatnonzero(np.diff(ends // MERGED_BYTES))].tolist(), len(written)]
+        found = self.merges.encode_batch_fast([written[a:b] for a, b in zip(cuts, cuts[1:])], add_special_tokens=False)
+        return np.concatenate([np.array(x.ids, np.uint32) for x in found])
+
+    def _encode_joined(self, pieces: bytes, size: np.ndarray) -> np.ndarray:
+        return np.array(self._library([pieces])[0], np.uint32)
+
     def _library(self, texts: list[bytes]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
 

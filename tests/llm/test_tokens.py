@@ -78,3 +78,16 @@ def test_texts_that_collide_under_polynomial_hashes_keep_their_own_ids():
         ids, lengths = encoder.encode(pa.array(both, pa.string()), 2)
         for text, part in zip(both, np.split(ids, np.cumsum(lengths)[:-1])):
             assert part.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [2]
+
+
+def test_only_the_merges_run_for_new_words():
+    import pyarrow as pa
+
+    texts = ["One morning\nthe été began, nine times", "\nÀ demain ×two ÷ three don't\n\nstop"]
+    encoder, searched = TextEncoder(vocabulary_text()), []
+    library = encoder._library
+    encoder._library = lambda pieces: searched.extend(pieces) or library(pieces)
+    ids, _ = encoder.encode(pa.array(texts), 2)
+    assert ids.tolist() == [i for t in texts for i in encoder.tokenizer.encode(t, add_special_tokens=False).ids + [2]]
+    searched = b"".join(searched).decode()
+    assert "×two" in searched and not any(word in searched for word in ("morning", "the", "été", "demain"))
